@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -40,10 +42,14 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 _WS = re.compile(r"[ \t\n\r]*")
 
 
+def make_decoder() -> json.JSONDecoder:
+    """A strict decoder that keeps number literals as written and rejects NaN and Infinity."""
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+
+
 def _render(value) -> str:
     """Compact JSON text of a decoded value, numbers as written."""
     if value is None:
@@ -86,7 +92,7 @@ def as_literal(value) -> str | None:
     return _clean(_render(value))
 
 
-def scan_page(body: str | None):
+def scan_page(body: str | None, decoder: json.JSONDecoder | None = None):
     """Strict verdict on one page and its top-level elements.
 
     Returns ``(status, element_count, elements)`` where each element is
@@ -94,6 +100,7 @@ def scan_page(body: str | None):
     """
     if body is None or body.strip() == "":
         return EMPTY, None, []
+    dec = decoder or make_decoder()
     s = body
     n = len(s)
     i = _WS.match(s, 0).end()
@@ -105,7 +112,7 @@ def scan_page(body: str | None):
                 i += 1
             else:
                 while True:
-                    value, end = _DECODER.raw_decode(s, i)
+                    value, end = dec.raw_decode(s, i)
                     items.append((value, s[i:end]))
                     i = _WS.match(s, end).end()
                     if i < n and s[i] == ",":
@@ -118,7 +125,7 @@ def scan_page(body: str | None):
             if _WS.match(s, i).end() != n:
                 raise ValueError("extra data")
             return OK, len(items), items
-        _, end = _DECODER.raw_decode(s, i)
+        _, end = dec.raw_decode(s, i)
         if _WS.match(s, end).end() != n:
             raise ValueError("extra data")
         return NOT_ARRAY, None, []
@@ -166,10 +173,11 @@ def page_status(pages: DataFrame, body_col: str = "body") -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dec = make_decoder()
         for batch in batches:
             statuses, counts = [], []
             for body in batch.column(body_col).to_pylist():
-                status, count, _ = scan_page(body)
+                status, count, _ = scan_page(body, dec)
                 statuses.append(status)
                 counts.append(count)
             cols = [batch.column(c) for c in keep]
@@ -201,11 +209,12 @@ def page_records(
     fields = list(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        dec = make_decoder()
         for batch in batches:
             src, positions, raws = [], [], []
             values = [[] for _ in fields]
             for row, body in enumerate(batch.column(body_col).to_pylist()):
-                status, _, items = scan_page(body)
+                status, _, items = scan_page(body, dec)
                 if status != OK:
                     continue
                 for pos, (value, raw) in enumerate(items):
@@ -226,3 +235,7 @@ def page_records(
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return pages.select(*keep, body_col).mapInArrow(run, schema)
+
+
+# Ship this module's code with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
