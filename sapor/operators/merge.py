@@ -70,6 +70,14 @@ FLAVOR_SPEC = EntitySpec(
 )
 
 
+# Reference SQL (DuckDB) for the supplier-2 crosswalk scope.
+SCOPE_CROSSWALK_SQL = """
+SELECT 'vendor' AS entity, vendor_id AS master_id, identifier FROM vendor_identifier WHERE data_supplier_id = 2
+UNION ALL
+SELECT 'flavor' AS entity, flavor_id AS master_id, identifier FROM flavor_identifier WHERE data_supplier_id = 2
+"""
+
+
 def scope_crosswalk(xwalk: DataFrame, id_col: str, supplier_id: int) -> DataFrame:
     """The crosswalk rows of one data supplier, as ``(master_id, identifier)``; repeats kept."""
     return xwalk.where(F.col("data_supplier_id") == supplier_id).select(

@@ -10,6 +10,65 @@ from sapor.sources.catalog import Catalog
 VENDOR = "vendor"
 FLAVOR = "flavor"
 
+_BOTH_CROSSWALKS = """
+  SELECT 'vendor' AS entity, vendor_id AS master_id, data_supplier_id, identifier FROM vendor_identifier
+  UNION ALL
+  SELECT 'flavor' AS entity, flavor_id AS master_id, data_supplier_id, identifier FROM flavor_identifier
+"""
+
+# Reference SQL (DuckDB, tables as views under their names) for the checks below.
+CATALOG_INTEGRITY_CHECK_SQL = f"""
+WITH x AS ({_BOTH_CROSSWALKS})
+SELECT DISTINCT 'dangling_link' AS "check", entity, master_id AS id, data_supplier_id, identifier,
+       CAST(NULL AS BIGINT) AS copies
+FROM x
+WHERE (entity = 'vendor' AND master_id NOT IN (SELECT id FROM catalog_vendor))
+   OR (entity = 'flavor' AND master_id NOT IN (SELECT id FROM catalog_flavor))
+UNION ALL
+SELECT 'repeated_link', entity, master_id, data_supplier_id, identifier, CAST(count(*) AS BIGINT)
+FROM x GROUP BY entity, master_id, data_supplier_id, identifier HAVING count(*) > 1
+UNION ALL
+SELECT DISTINCT 'missing_vendor', 'flavor', id, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT)
+FROM catalog_flavor WHERE vendor_id NOT IN (SELECT id FROM catalog_vendor)
+"""
+
+CROSSWALK_COVERAGE_SQL = f"""
+WITH x AS ({_BOTH_CROSSWALKS}),
+m AS (SELECT DISTINCT 'vendor' AS entity, id FROM catalog_vendor UNION ALL SELECT DISTINCT 'flavor', id FROM catalog_flavor),
+n AS (SELECT 'vendor' AS entity, count(*) AS masters FROM catalog_vendor
+      UNION ALL SELECT 'flavor', count(*) FROM catalog_flavor)
+SELECT x.entity, x.data_supplier_id,
+       CAST(count(*) AS BIGINT) AS link_rows,
+       CAST(count(DISTINCT x.identifier) AS BIGINT) AS distinct_identifiers,
+       CAST(count(DISTINCT CASE WHEN m.id IS NOT NULL THEN x.master_id END) AS BIGINT) AS linked_masters,
+       CAST(count(DISTINCT CASE WHEN m.id IS NOT NULL THEN x.master_id END) AS DOUBLE) / max(n.masters) AS share
+FROM x
+LEFT JOIN m ON m.entity = x.entity AND m.id = x.master_id
+JOIN n ON n.entity = x.entity
+GROUP BY x.entity, x.data_supplier_id
+"""
+
+MASTER_KEY_COLLISIONS_SQL = """
+SELECT 'vendor' AS entity, CAST(NULL AS BIGINT) AS vendor_id, name, code, CAST(count(*) AS BIGINT) AS n,
+       list_sort(list(id)) AS ids
+FROM catalog_vendor WHERE name IS NOT NULL AND code IS NOT NULL
+GROUP BY name, code HAVING count(*) > 1
+UNION ALL
+SELECT 'flavor', vendor_id, name, CAST(NULL AS VARCHAR), CAST(count(*) AS BIGINT), list_sort(list(id))
+FROM catalog_flavor WHERE vendor_id IS NOT NULL AND name IS NOT NULL
+GROUP BY vendor_id, name HAVING count(*) > 1
+"""
+
+IDENTIFIER_CONFLICTS_SQL = f"""
+WITH x AS (SELECT DISTINCT * FROM ({_BOTH_CROSSWALKS}))
+SELECT entity, 'one_to_many' AS kind, data_supplier_id, identifier, CAST(NULL AS BIGINT) AS master_id,
+       CAST(count(DISTINCT master_id) AS BIGINT) AS n
+FROM x GROUP BY entity, data_supplier_id, identifier HAVING count(DISTINCT master_id) > 1
+UNION ALL
+SELECT entity, 'many_to_one', data_supplier_id, CAST(NULL AS VARCHAR), master_id, CAST(count(DISTINCT identifier) AS BIGINT)
+FROM x GROUP BY entity, data_supplier_id, master_id HAVING count(DISTINCT identifier) > 1
+"""
+
 
 def _xwalks(catalog: Catalog) -> list[tuple[str, DataFrame, DataFrame]]:
     """(entity, crosswalk as master_id/data_supplier_id/identifier, master) pairs."""
@@ -65,7 +124,7 @@ def crosswalk_coverage(catalog: Catalog) -> DataFrame:
                 "link_rows",
                 "distinct_identifiers",
                 F.coalesce("linked_masters", F.lit(0)).cast("bigint").alias("linked_masters"),
-                (F.coalesce("linked_masters", F.lit(0)) / F.lit(masters)).cast("double").alias("share"),
+                F.try_divide(F.coalesce("linked_masters", F.lit(0)).cast("double"), F.lit(masters)).alias("share"),
             )
         )
         out = part if out is None else out.unionByName(part)

@@ -123,12 +123,13 @@ def version_path(root: str, version: str) -> str:
     return f"{root.rstrip('/')}/{version}"
 
 
-def write_catalog(catalog: Catalog, root: str, version: str) -> str:
+def write_catalog(catalog: Catalog, root: str, version: str, extras: dict[str, DataFrame] | None = None) -> str:
     """Writes the four tables into a fresh attempt folder of ``version``, then the version's completion marker.
 
     Nothing is overwritten: each attempt gets its own folder, and the marker
     (written last, naming the attempt and its row counts) is what publishes the
     version. A replay of a version that is already complete writes nothing.
+    ``extras`` are further tables (such as the load's outcomes) published with it.
     """
     spark = catalog.vendor.sparkSession
     vpath = version_path(root, version)
@@ -138,6 +139,8 @@ def write_catalog(catalog: Catalog, root: str, version: str) -> str:
     apath = f"{vpath}/{attempt}"
     for t in TABLES:
         conform(catalog.table(t), SCHEMAS[t]).write.mode("errorifexists").parquet(f"{apath}/{t}")
+    for name, df in (extras or {}).items():
+        df.write.mode("errorifexists").parquet(f"{apath}/{name}")
     counts = [(attempt, t, spark.read.parquet(f"{apath}/{t}").count()) for t in TABLES]
     marker = spark.createDataFrame(counts, "attempt string, table string, rows long").coalesce(1)
     marker.write.mode("errorifexists").parquet(f"{vpath}/{COMPLETE}")

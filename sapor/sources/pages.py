@@ -43,6 +43,17 @@ VENDOR_FIELDS = (
     jp.Field("has_code", "code", jp.PRESENT),
 )
 
+# Reference SQL (DuckDB) for download_lateness.
+DOWNLOAD_LATENESS_SQL = """
+SELECT r.download_id, r.feed,
+       CAST(count(p.page_path) AS BIGINT) AS pages_landed,
+       CAST(count(CASE WHEN p.landed_at > r.finished_at THEN 1 END) AS BIGINT) AS late_pages,
+       CAST(floor((max(epoch_us(p.landed_at)) - epoch_us(r.started_at)) / 1000000.0) AS BIGINT) AS max_delay_seconds,
+       r.finished_at IS NULL AS crashed
+FROM download_runs r LEFT JOIN feed_pages p ON p.download_id = r.download_id
+GROUP BY r.download_id, r.feed, r.started_at, r.finished_at
+"""
+
 FLAVOR_COLUMNS = ["page_path", "position", "mix_sid", "vendor_mix_sid", "name", "slug", "density", "confirmed", "rejected"]
 VENDOR_COLUMNS = ["page_path", "position", "landed_at", "id", "mix_sid", "name", "slug", "abbreviation", "website"]
 
@@ -111,6 +122,12 @@ def audit_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
     The requested range is generated per run with ``sequence``/``explode``; pages
     join on ``(download_id, page_number)``. Empty or blank bodies count as missing.
     """
+    landed = jp.page_status(pages.select("download_id", "page_number", "landed_at", "body"))
+    return audit_from_status(runs, landed)
+
+
+def audit_from_status(runs: DataFrame, landed: DataFrame) -> DataFrame:
+    """The audit from page statuses ``(download_id, page_number, landed_at, status, records)``."""
     wanted = runs.select(
         "download_id",
         "feed",
@@ -119,7 +136,6 @@ def audit_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
             F.sequence(F.col("first_page"), F.col("first_page") + F.col("pages_requested") - 1)
         ).alias("page_number"),
     ).where(F.col("pages_requested") > 0)
-    landed = jp.page_status(pages.select("download_id", "page_number", "landed_at", "body"))
     joined = wanted.join(landed, ["download_id", "page_number"], "left")
     status = (
         F.when(F.col("landed_at").isNull() | (F.col("status") == jp.EMPTY), F.lit("missing"))

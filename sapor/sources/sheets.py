@@ -16,6 +16,29 @@ from pyspark.sql import functions as F
 _CELL = '(?<=^|{sep})("(?:[^"]|"")*"|[^{sep}]*)'
 _RULE = r"^[ :|-]*-[ :|-]*$"
 
+# Reference SQL (DuckDB) for read_scrape_logs.
+READ_SCRAPE_LOGS_SQL = r"""
+WITH s AS (
+  SELECT line,
+         regexp_extract(path, '([^/]*)$', 1) AS fname,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder
+  FROM sheet_lines
+  WHERE regexp_extract(path, '([^/]*)$', 1) IN ('names.txt', 'scrape.log')
+), t AS (
+  SELECT folder,
+         starts_with(line, 'Failed to fetch ') AS failed,
+         CASE WHEN starts_with(line, 'Failed to fetch ') THEN regexp_replace(substr(line, 17), ' (PG|NF)$', '')
+              WHEN fname = 'scrape.log' AND regexp_matches(line, '[ \t]+(PG|NF)$') THEN regexp_replace(line, '[ \t]+(PG|NF)$', '')
+              ELSE line END AS raw_name,
+         CASE WHEN NOT starts_with(line, 'Failed to fetch ') AND fname = 'scrape.log'
+                   AND regexp_matches(line, '[ \t]+(PG|NF)$') THEN regexp_extract(line, '(PG|NF)$', 1) END AS tag
+  FROM s
+)
+SELECT DISTINCT folder, name, tag, failed FROM (
+  SELECT folder, regexp_replace(raw_name, '^[\t\n\x0B\f\r \p{Z}]+|[\t\n\x0B\f\r \p{Z}]+$', '', 'g') AS name, tag, failed FROM t
+) WHERE name <> ''
+"""
+
 
 def folder_of(path) -> Column:
     """The path without its last segment."""
