@@ -139,6 +139,13 @@ class MergeResult:
     updated_master: DataFrame  # prior master rows with staged values applied, plus ``changed``
     new_rows: DataFrame  # inserted master rows, with the smallest identifier of their group
     links: DataFrame  # added crosswalk rows
+    xwalk_id: str = "vendor_id"
+
+    def links_from(self, decisions: DataFrame, supplier_id: int) -> DataFrame:
+        """The crosswalk rows a set of decisions adds: one per linked or inserted identifier."""
+        return decisions.where(F.col("outcome").isin(LINKED, INSERTED)).select(
+            F.col("master_id").alias(self.xwalk_id), F.lit(supplier_id).cast("int").alias("data_supplier_id"), "identifier"
+        )
 
 
 def merge(
@@ -231,7 +238,7 @@ def merge(
         F.col("master_id").alias(spec.xwalk_id), F.lit(supplier_id).cast("int").alias("data_supplier_id"), "identifier"
     )
     crosswalk_after = crosswalk.select(spec.xwalk_id, "data_supplier_id", "identifier").unionByName(links)
-    return MergeResult(decisions, master_after, crosswalk_after, updated_master, new_rows, links)
+    return MergeResult(decisions, master_after, crosswalk_after, updated_master, new_rows, links, spec.xwalk_id)
 
 
 def resolve_foreign_key(staged_flavors: DataFrame, vendor_xwalk_after: DataFrame, supplier_id: int) -> DataFrame:

@@ -169,15 +169,11 @@ def combine_sheets(lines: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def _segments(length: Column, tau: int) -> list[tuple[Column, Column]]:
-    """Start (0-based) and length of the ``tau + 1`` even segments of a string of ``length``."""
-    parts = tau + 1
-    out = []
-    for i in range(parts):
-        start = F.floor(length * F.lit(i) / F.lit(parts)).cast("int")
-        end = F.floor(length * F.lit(i + 1) / F.lit(parts)).cast("int")
-        out.append((start, end - start))
-    return out
+def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
+    """Start (0-based) and length of segment ``i`` of ``parts`` even segments of a string of ``length``."""
+    start = F.floor(length * F.lit(i) / F.lit(parts)).cast("int")
+    end = F.floor(length * F.lit(i + 1) / F.lit(parts)).cast("int")
+    return start, end - start
 
 
 def fuzzy_pairs(keys: DataFrame, group: str, key: str, max_distance: int = 2, min_length: int = 6) -> DataFrame:
@@ -190,45 +186,38 @@ def fuzzy_pairs(keys: DataFrame, group: str, key: str, max_distance: int = 2, mi
     grows with near-duplicates, not with the square of the group, and each
     candidate is then checked exactly with ``levenshtein``.
     """
+    from sapor.session import work_root
+
     tau = max_distance
-    base = keys.where(F.length(key) >= min_length).select(group, F.col(key).alias("k")).distinct()
-    base = base.withColumn("n", F.length("k"))
-    index_parts = []
-    for i, (start, ln) in enumerate(_segments(F.col("n"), tau)):
-        index_parts.append(
-            base.select(group, "k", F.col("n").alias("len"), F.lit(i).alias("seg"), F.substring("k", start + 1, ln).alias("piece"))
-        )
-    index = index_parts[0]
-    for part in index_parts[1:]:
-        index = index.unionByName(part)
-    index = index.where(F.length("piece") > 0)
-
-    probe = base.select(
-        group,
-        F.col("k").alias("other"),
-        F.col("n").alias("n_other"),
+    parts = tau + 1
+    work_root(keys.sparkSession)
+    base = (
+        keys.where(F.length(key) >= min_length)
+        .select(F.col(group).alias("g"), F.col(key).alias("k"))
+        .distinct()
+        .withColumn("n", F.length("k"))
+        .checkpoint(eager=True)
+    )
+    segs = F.array(*[F.struct(F.lit(i).alias("seg"), *[c.alias(a) for c, a in zip(_segment(F.col("n"), i, parts), ("p", "ln"))]) for i in range(parts)])
+    index = (
+        base.select("g", "k", F.col("n").alias("len"), F.explode(segs).alias("s"))
+        .select("g", "k", "len", F.col("s.seg").alias("seg"), F.expr("substring(k, s.p + 1, s.ln)").alias("piece"))
+    )
+    probe_len = base.select(
+        "g", F.col("k").alias("other"), F.col("n").alias("n_other"),
         F.explode(F.sequence(F.greatest(F.col("n") - tau, F.lit(min_length)), F.col("n") + tau)).alias("len"),
     )
-    probes = []
-    for i, (start, ln) in enumerate(_segments(F.col("len"), tau)):
-        shifted = probe.select(
-            group, "other", "n_other", "len", F.lit(i).alias("seg"), start.alias("p"), ln.alias("ln"),
-            F.explode(F.sequence(F.lit(-tau), F.lit(tau))).alias("shift"),
-        )
-        q = F.col("p") + F.col("shift")
-        probes.append(
-            shifted.where((q >= 0) & (q + F.col("ln") <= F.col("n_other")) & (F.col("ln") > 0)).select(
-                group, "other", "len", "seg", F.expr("substring(other, p + shift + 1, ln)").alias("piece")
-            )
-        )
-    probed = probes[0]
-    for part in probes[1:]:
-        probed = probed.unionByName(part)
-
+    probe_segs = F.array(*[F.struct(F.lit(i).alias("seg"), *[c.alias(a) for c, a in zip(_segment(F.col("len"), i, parts), ("p", "ln"))]) for i in range(parts)])
+    probe = (
+        probe_len.select("g", "other", "n_other", "len", F.explode(probe_segs).alias("s"))
+        .select("g", "other", "n_other", "len", "s.*", F.explode(F.sequence(F.lit(-tau), F.lit(tau))).alias("shift"))
+        .where((F.col("p") + F.col("shift") >= 0) & (F.col("p") + F.col("shift") + F.col("ln") <= F.col("n_other")))
+        .select("g", "other", "len", "seg", F.expr("substring(other, p + shift + 1, ln)").alias("piece"))
+    )
     cands = (
-        index.join(probed, [group, "len", "seg", "piece"])
+        index.join(probe, ["g", "len", "seg", "piece"])
         .where(F.col("k") < F.col("other"))
-        .select(group, F.col("k").alias("key_a"), F.col("other").alias("key_b"))
+        .select(F.col("g").alias(group), F.col("k").alias("key_a"), F.col("other").alias("key_b"))
         .distinct()
     )
     dist = F.levenshtein("key_a", "key_b", max_distance)

@@ -129,13 +129,18 @@ def read_feed(pages: DataFrame, materialize: bool = True, keep_raw: bool = False
     return flavors, vendors
 
 
-def merge_vendors(staging: S.Staging, catalog: Catalog, supplier_id: int = FEED_SUPPLIER, scope_updates: bool = True) -> M.MergeResult:
-    return M.merge(M.VENDOR_SPEC, staging.valid_vendors, catalog.vendor, catalog.vendor_identifier, supplier_id, scope_updates)
+def merge_vendors(
+    staging: S.Staging, catalog: Catalog, supplier_id: int = FEED_SUPPLIER, scope_updates: bool = True, valid: DataFrame | None = None
+) -> M.MergeResult:
+    rows = staging.valid_vendors if valid is None else valid
+    return M.merge(M.VENDOR_SPEC, rows, catalog.vendor, catalog.vendor_identifier, supplier_id, scope_updates)
 
 
-def resolve_flavors(staging: S.Staging, vendor_merge: M.MergeResult, supplier_id: int = FEED_SUPPLIER) -> DataFrame:
-    valid = staging.valid_flavors.withColumn("density", staged_density("density"))
-    return M.resolve_foreign_key(valid, vendor_merge.crosswalk, supplier_id)
+def resolve_flavors(
+    staging: S.Staging, vendor_merge: M.MergeResult, supplier_id: int = FEED_SUPPLIER, valid: DataFrame | None = None
+) -> DataFrame:
+    rows = staging.valid_flavors if valid is None else valid
+    return M.resolve_foreign_key(rows.withColumn("density", staged_density("density")), vendor_merge.crosswalk, supplier_id)
 
 
 def merge_flavors(
@@ -189,8 +194,16 @@ def load(
             raise LoadRejected("the feed has orphan or invalid rows; nothing was written")
     elif on_invalid != "quarantine":
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
-    vendors = merge_vendors(staging, catalog, supplier_id, scope_updates)
-    resolved = resolve_flavors(staging, vendors, supplier_id)
+    valid_v, valid_f = staging.valid_vendors, staging.valid_flavors
+    if materialize:
+        # Each is read by several later steps; materialize once instead of re-deriving them.
+        valid_v = valid_v.checkpoint(eager=True)
+        valid_f = valid_f.checkpoint(eager=True)
+    vendors = merge_vendors(staging, catalog, supplier_id, scope_updates, valid=valid_v)
+    if materialize:
+        vendors.decisions = vendors.decisions.checkpoint(eager=True)
+        vendors.crosswalk = catalog.vendor_identifier.unionByName(vendors.links_from(vendors.decisions, supplier_id))
+    resolved = resolve_flavors(staging, vendors, supplier_id, valid=valid_f)
     flavors, decisions = merge_flavors(resolved, catalog, supplier_id, scope_updates, unique_keys)
     if materialize:
         decisions = decisions.checkpoint(eager=True)
