@@ -21,10 +21,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sapor.operators.numbering import max_id, number_rows
+from sapor.operators.scan import ordered_scan
 
 UPDATED = "updated"
 LINKED = "linked"
@@ -105,9 +106,12 @@ def natural_key_index(master: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def rank_duplicates(rows: DataFrame, keys: tuple[str, ...], order_by: str = "identifier") -> DataFrame:
-    """``rank`` = 1, 2, ... within each natural key (nulls form one group), by ``order_by``."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc())
-    return rows.withColumn("rank", F.row_number().over(w))
+    """``rank`` = 1, 2, ... within each natural key (nulls form one group), by ``order_by``.
+
+    An ordered scan over range partitions, so one very large key group (say, a
+    vendor's rows without a name) is spread over many tasks.
+    """
+    return ordered_scan(rows, list(keys), [order_by], rank_col="rank")
 
 
 def _key_null(keys: tuple[str, ...]) -> Column:

@@ -1,0 +1,143 @@
+"""Ordered scans within groups (row numbers, running maxima) that never put one group in one task.
+
+A window partitioned by a key sends every row of that key to one task; a key
+holding a third of the data would be one task's work. Here rows are instead
+range-partitioned on (keys, order) and sorted, so a large group is cut across
+consecutive partitions. One pass per partition (Arrow-batched pandas, carrying
+the open group across batches) numbers rows and takes running maxima locally.
+Only groups that cross a partition boundary need a correction, and there are at
+most two such (partition, group) pieces per partition: their counts and maxima
+form a table bounded by twice the partition count, which is broadcast back.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_PID = "_scan_part"
+
+
+def _same(a: pd.Series, b: pd.Series) -> np.ndarray:
+    """Null-safe element-wise equality."""
+    both_null = a.isna().to_numpy() & b.isna().to_numpy()
+    eq = (a.to_numpy(dtype=object) == b.to_numpy(dtype=object))
+    return np.where(both_null, True, np.where(a.isna().to_numpy() | b.isna().to_numpy(), False, eq)).astype(bool)
+
+
+def _local_pass(keys: Sequence[str], max_cols: Sequence[str], rank_col: str | None):
+    from pyspark import TaskContext
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pid = TaskContext.get().partitionId()
+        last_key = None
+        last_count = 0
+        last_max = {c: np.nan for c in max_cols}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            # A row starts a group when any key differs from the row before.
+            starts = np.zeros(n, dtype=bool)
+            for k in keys:
+                col = pdf[k]
+                diff = ~_same(col, col.shift(1))
+                starts |= diff
+            if last_key is not None:
+                cont = all(
+                    (pd.isna(last_key[i]) and pd.isna(pdf[k].iloc[0])) or (not pd.isna(last_key[i]) and last_key[i] == pdf[k].iloc[0])
+                    for i, k in enumerate(keys)
+                )
+                starts[0] = not cont
+            else:
+                starts[0] = True
+            gid = np.cumsum(starts)
+            first_group_continues = not starts[0]
+            out = pdf.copy()
+            out[_PID] = pid
+            if rank_col:
+                local = pd.Series(np.ones(n, dtype=np.int64)).groupby(gid).cumsum().to_numpy()
+                if first_group_continues:
+                    local = np.where(gid == gid[0], local + last_count, local)
+                out[rank_col] = local
+                last_count = int(local[-1])
+            for c in max_cols:
+                vals = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
+                run_max = vals.groupby(gid).cummax()
+                run_max = run_max.groupby(gid).ffill().to_numpy()
+                if first_group_continues and not np.isnan(last_max[c]):
+                    run_max = np.where(gid == gid[0], np.fmax(run_max, last_max[c]), run_max)
+                out[c + "_run"] = run_max
+                last_max[c] = run_max[-1]
+            last_key = tuple(pdf[k].iloc[-1] for k in keys)
+            yield out
+
+    return run
+
+
+def ordered_scan(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    rank_col: str | None = None,
+    max_cols: Sequence[str] = (),
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``rank_col`` (1, 2, ... within each key group in ``order``) and ``<c>_run`` (running max, inclusive) for ``max_cols``.
+
+    ``order`` must make rows within a group distinct. Null keys form one group.
+    ``max_cols`` are numeric; nulls are skipped by the running max.
+    """
+    from sapor.session import work_root
+
+    spark = df.sparkSession
+    work_root(spark)
+    keys, order, max_cols = list(keys), list(order), list(max_cols)
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    fields = list(df.schema.fields) + [T.StructField(_PID, T.IntegerType())]
+    if rank_col:
+        fields.append(T.StructField(rank_col, T.LongType()))
+    fields += [T.StructField(c + "_run", T.DoubleType()) for c in max_cols]
+    local = ranged.mapInPandas(_local_pass(keys, max_cols, rank_col), T.StructType(fields)).checkpoint(eager=True)
+
+    # First and last group of every partition: one row per partition.
+    ends = local.groupBy(_PID).agg(F.min(F.struct(*keys)).alias("_first"), F.max(F.struct(*keys)).alias("_last"))
+    at_edge = local.join(F.broadcast(ends), _PID).where(
+        F.struct(*keys).eqNullSafe(F.col("_first")) | F.struct(*keys).eqNullSafe(F.col("_last"))
+    )
+    agg = [F.count("*").alias("_n")] + [F.max(c + "_run").alias(c + "_pmax") for c in max_cols]
+    pieces = at_edge.groupBy(_PID, *keys).agg(*agg)
+    # At most two pieces per partition, so this window and the broadcast below are bounded by the partition count.
+    w = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carry = pieces.select(
+        _PID,
+        *keys,
+        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"),
+        *[F.max(c + "_pmax").over(w).alias(c + "_carry") for c in max_cols],
+    )
+    edge = carry.select(
+        F.col(_PID).alias("_c_pid"),
+        *[F.col(k).alias(f"_c_{k}") for k in keys],
+        "_off",
+        *[F.col(c + "_carry") for c in max_cols],
+    )
+    cond = [F.col(_PID) == F.col("_c_pid")] + [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
+    joined = local.join(F.broadcast(edge), cond, "left")
+    out_cols = [F.col(c.name) for c in df.schema.fields]
+    if rank_col:
+        out_cols.append((F.col(rank_col) + F.coalesce(F.col("_off"), F.lit(0))).alias(rank_col))
+    for c in max_cols:
+        out_cols.append(F.greatest(F.col(c + "_run"), F.col(c + "_carry")).alias(c + "_run"))
+    return joined.select(*out_cols)
+
+
+# Ship this module's code with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

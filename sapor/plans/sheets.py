@@ -101,17 +101,24 @@ def sheets_to_staging(lines: DataFrame) -> SheetStaging:
 
 def sheets_to_catalog(staging: SheetStaging, catalog: Catalog, supplier_id: int = SHEET_SUPPLIER) -> tuple[DataFrame, Catalog]:
     """Loads staged sheet rows through the vendor and flavor merges; returns outcomes and the catalog after."""
+    from sapor.session import work_root
+
     catalog = catalog.conformed()
-    sv = staging.vendors
-    sf = staging.flavors.withColumn("position", F.lit(0))
+    work_root(staging.vendors.sparkSession)
+    # The staged rows come from the whole sheet pipeline and are read by every later step: materialize them once.
+    sv = staging.vendors.checkpoint(eager=True)
+    sf = staging.flavors.withColumn("position", F.lit(0)).checkpoint(eager=True)
     type_errors = S.enforce_types(sv, sf.withColumn("page_path", F.col("identifier")))
     keys = S.check_keys(sv, sf.withColumn("page_path", F.col("identifier")))
     bad_v = type_errors.unionByName(keys.select("entity", "page_path", "position", "identifier", F.array("problem").alias("reasons")))
     bad_ids = bad_v.select("entity", "identifier").distinct()
+    bad_ids = bad_ids.checkpoint(eager=True)
     valid_v = sv.join(bad_ids.where(F.col("entity") == S.VENDOR).select("identifier"), "identifier", "left_anti")
     valid_f = sf.join(bad_ids.where(F.col("entity") == S.FLAVOR).select("identifier"), "identifier", "left_anti")
 
     vendors = M.merge(M.VENDOR_SPEC, valid_v, catalog.vendor, catalog.vendor_identifier, supplier_id)
+    vendors.decisions = vendors.decisions.checkpoint(eager=True)
+    vendors.crosswalk = catalog.vendor_identifier.unionByName(vendors.links_from(vendors.decisions, supplier_id))
     resolved = M.resolve_foreign_key(valid_f.withColumn("density", staged_density("density")), vendors.crosswalk, supplier_id)
     flavors = M.merge(
         M.FLAVOR_SPEC,

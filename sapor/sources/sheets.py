@@ -8,9 +8,11 @@ and name lists and scrape logs. Nothing is typed here, so an SKU like
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sapor.operators.scan import ordered_scan
+
 # A cell: a quoted run with doubled quotes inside, or anything up to the next separator.
 # The look-behind anchors every cell at the line start or right after a separator.
 _CELL = '(?<=^|{sep})("(?:[^"]|"")*"|[^{sep}]*)'
@@ -102,6 +104,8 @@ def read_pipe_sheets(lines: DataFrame) -> DataFrame:
     Table membership is a running maximum per file over line numbers: the
     latest rule line (preceded by a header) and the latest pipe-less line at or
     before each line; a line is a row when the rule is the more recent of the two.
+    The running maxima come from an ordered scan, so a very long file is spread
+    over many tasks instead of one window partition.
     """
     md = lines.where(F.col("path").endswith(".md")).select("path", "line_no", "line")
     has_pipe = F.col("line").contains("|")
@@ -112,14 +116,21 @@ def read_pipe_sheets(lines: DataFrame) -> DataFrame:
     prev = marked.select("path", (F.col("line_no") + 1).alias("line_no"), is_header.alias("prev_is_header"))
     marked = marked.join(prev, ["path", "line_no"], "left")
     is_rule = F.coalesce(F.col("prev_is_header"), F.lit(False))
-    w = Window.partitionBy("path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    staged = marked.select(
+    marks = marked.select(
+        "path",
+        "line_no",
+        "line",
+        "has_pipe",
+        F.when(is_rule, F.col("line_no")).alias("rule"),
+        F.when(~F.col("has_pipe") & ~is_rule, F.col("line_no")).alias("break"),
+    )
+    staged = ordered_scan(marks, ["path"], ["line_no"], max_cols=["rule", "break"]).select(
         "path",
         "line_no",
         "line",
         "has_pipe",
-        F.max(F.when(is_rule, F.col("line_no"))).over(w).alias("rule_no"),
-        F.max(F.when(~F.col("has_pipe") & ~is_rule, F.col("line_no"))).over(w).alias("break_no"),
+        F.col("rule_run").cast("int").alias("rule_no"),
+        F.col("break_run").cast("int").alias("break_no"),
     )
     rows = staged.where(
         F.col("has_pipe")

@@ -1,0 +1,35 @@
+"""Ordered scans equal their window definitions, however the groups fall across partitions."""
+
+from __future__ import annotations
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from sapor.operators.scan import ordered_scan
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3), st.one_of(st.none(), st.integers(0, 50))), min_size=1, max_size=60),
+    st.integers(1, 6),
+)
+def test_ordered_scan_matches_windows(spark, data, parts):
+    rows = [(k, j, i, v) for i, (k, j, v) in enumerate(data)]
+    df = spark.createDataFrame(rows, "k string, j int, o int, v int")
+    got = ordered_scan(df, ["k"], ["o"], rank_col="rank", max_cols=["v"], partitions=parts)
+    w = Window.partitionBy("k").orderBy("o")
+    expected = df.select(
+        "k", "j", "o", "v",
+        F.row_number().over(w).cast("long").alias("rank"),
+        F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("v_run"),
+    )
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_one_hot_group_spans_partitions(spark):
+    df = spark.range(0, 5000).select(F.lit("hot").alias("k"), F.col("id").alias("o"), (F.col("id") % 97).alias("v"))
+    got = ordered_scan(df, ["k"], ["o"], rank_col="rank", max_cols=["v"], partitions=8)
+    assert got.where(F.col("rank") != F.col("o") + 1).count() == 0
+    assert got.where((F.col("o") >= 96) & (F.col("v_run") != 96)).count() == 0
