@@ -36,10 +36,12 @@ def _key(row):
     return tuple((v is None, str(type(v)), v) for v in row)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, data_root, folder, name, job, sql):
     base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
