@@ -22,6 +22,65 @@ FLAVOR = "flavor"
 NAME_WIDTH = 200
 CODE_WIDTH = 5
 
+# Reference SQL (DuckDB, tables as views under their names) for the staging queries below.
+# DuckDB's JSON functions flatten the pages independently of the scanner used here.
+_ELEMENTS = """
+  SELECT page_path, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || i || ']') AS rec, feed
+  FROM (SELECT page_path, feed, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
+        FROM feed_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY')
+"""
+_FLAVORS = f"""
+  SELECT page_path, position,
+         json_extract_string(rec, '$.mix_sid') AS mix_sid,
+         CASE WHEN json_type(rec, '$.vendor') = 'OBJECT' THEN json_extract_string(rec, '$.vendor.mix_sid') END AS vendor_mix_sid,
+         json_extract(rec, '$.confirmed') AS c, json_extract(rec, '$.rejected') AS j
+  FROM ({_ELEMENTS}) WHERE feed = 'flavors' AND json_type(rec) = 'OBJECT'
+"""
+_VENDORS = f"""
+  SELECT page_path, position, json_extract_string(rec, '$.mix_sid') AS mix_sid,
+         CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(rec, '$.id') AS BIGINT) END AS id,
+         json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.slug') AS slug,
+         json_extract_string(rec, '$.abbreviation') AS abbreviation
+  FROM ({_ELEMENTS}) WHERE feed = 'vendors' AND json_type(rec) = 'OBJECT'
+"""
+
+
+def _truthy_sql(lit: str) -> str:
+    return (
+        f"(CASE WHEN {lit} IS NULL OR {lit} IN ('null', 'false') THEN false WHEN {lit} = 'true' THEN true "
+        f"WHEN {lit} LIKE '\"%' THEN {lit} <> '\"\"' WHEN {lit} LIKE '{{%' OR {lit} LIKE '[%' THEN true "
+        f"ELSE coalesce(TRY_CAST({lit} AS DOUBLE) <> 0, false) END)"
+    )
+
+
+_ACCEPTED = f"SELECT *, {_truthy_sql('c')} AND NOT {_truthy_sql('j')} AS accepted FROM ({_FLAVORS})"
+
+FILTER_ACCEPTED_SQL = f"SELECT page_path, position, mix_sid, accepted FROM ({_ACCEPTED})"
+
+LOOKUP_FIRST_SQL = f"""
+SELECT mix_sid, page_path, position, id, name, slug, abbreviation, copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY mix_sid ORDER BY page_path, position) AS rn,
+         count(*) OVER (PARTITION BY mix_sid) AS copies
+  FROM ({_VENDORS}) WHERE mix_sid IS NOT NULL
+) WHERE rn = 1
+"""
+
+FIND_ORPHANS_SQL = f"""
+SELECT page_path, position, mix_sid, vendor_mix_sid,
+       CASE WHEN vendor_mix_sid IS NULL THEN 'no_vendor' ELSE 'unknown_vendor' END AS reason
+FROM ({_ACCEPTED})
+WHERE accepted AND (vendor_mix_sid IS NULL
+      OR vendor_mix_sid NOT IN (SELECT mix_sid FROM ({_VENDORS}) WHERE mix_sid IS NOT NULL))
+"""
+
+REFERENCED_PARENTS_SQL = f"""
+SELECT vendor_mix_sid, CAST(count(*) AS BIGINT) AS accepted_flavors,
+       vendor_mix_sid IN (SELECT mix_sid FROM ({_VENDORS}) WHERE mix_sid IS NOT NULL) AS has_vendor_record
+FROM ({_ACCEPTED}) WHERE accepted AND vendor_mix_sid IS NOT NULL
+GROUP BY vendor_mix_sid
+"""
+
+
 STAGED_VENDOR_COLUMNS = ["identifier", "name", "slug", "code", "page_path", "position"]
 STAGED_FLAVOR_COLUMNS = ["page_path", "position", "identifier", "vendor_identifier", "name", "slug", "density"]
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from sapor.jobs import catalog, feed, sheets
-from sapor.operators import merge, quality
+from sapor.operators import merge, quality, staging
 from sapor.sources import pages, sheets as sheet_sources
 
 CASES = [
@@ -20,6 +20,10 @@ CASES = [
     ("identifier_conflicts", catalog.identifier_conflicts, quality.IDENTIFIER_CONFLICTS_SQL),
     ("download_lateness", feed.download_lateness, pages.DOWNLOAD_LATENESS_SQL),
     ("read_scrape_logs", sheets.read_scrape_logs, sheet_sources.READ_SCRAPE_LOGS_SQL),
+    ("filter_accepted", feed.filter_accepted, staging.FILTER_ACCEPTED_SQL),
+    ("lookup_first", feed.lookup_first, staging.LOOKUP_FIRST_SQL),
+    ("find_orphans", feed.find_orphans, staging.FIND_ORPHANS_SQL),
+    ("referenced_parents", feed.referenced_parents, staging.REFERENCED_PARENTS_SQL),
 ]
 TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "vendor_identifier", "flavor_identifier", "sheet_lines"]
 
