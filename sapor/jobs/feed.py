@@ -224,8 +224,8 @@ def link_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole load: writes and publishes the new catalog version, returns one outcome per feed row."""
     res = _load(spark, tables_dir)
-    L.publish(res, new_work_dir(spark, "catalog"), "v00000001")
-    return res.outcomes.select(*L.OUTCOME_COLUMNS)
+    path = L.publish(res, new_work_dir(spark, "catalog"), "v00000001", with_outcomes=True)
+    return spark.read.parquet(f"{path}/outcomes").select(*L.OUTCOME_COLUMNS)
 
 
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:

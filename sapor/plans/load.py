@@ -211,15 +211,36 @@ def load(
     return LoadResult(staging, vendors, resolved, flavors, decisions, after)
 
 
-def load_pages(pages: DataFrame, catalog: Catalog, **kwargs) -> LoadResult:
-    """Plans a load straight from ``feed_pages`` rows."""
-    flavors, vendors = read_feed(pages, materialize=kwargs.pop("materialize", True))
+def keep_pages(pages: DataFrame, on_bad: str = "quarantine") -> DataFrame:
+    """The pages a bad-page policy loads.
+
+    ``quarantine`` loads every well-formed page (the scanner skips the rest);
+    ``stop`` replays the scan-and-stop policy: per download run, only the pages
+    before the first malformed or empty one, in path order.
+    """
+    if on_bad == "quarantine":
+        return pages
+    if on_bad != "stop":
+        raise ValueError(f"on_bad must be 'quarantine' or 'stop', not {on_bad!r}")
+    kept = P.screen_pages(pages).where(F.col("kept_stop")).select("page_path")
+    return pages.join(kept, "page_path", "left_semi")
+
+
+def load_pages(pages: DataFrame, catalog: Catalog, on_bad: str = "quarantine", **kwargs) -> LoadResult:
+    """Plans a load straight from ``feed_pages`` rows, under a bad-page policy."""
+    flavors, vendors = read_feed(keep_pages(pages, on_bad), materialize=kwargs.pop("materialize", True))
     return load(flavors, vendors, catalog, **kwargs)
 
 
-def publish(result: LoadResult, root: str, version: str) -> str:
-    """Writes the catalog after the load as ``version`` under ``root``; returns its folder."""
-    return write_catalog(result.catalog, root, version)
+def publish(result: LoadResult, root: str, version: str, with_outcomes: bool = False) -> str:
+    """Writes the catalog after the load as ``version`` under ``root``; returns its folder.
+
+    With ``with_outcomes`` the load's outcome rows and report are published in
+    the same version (as ``outcomes`` and ``load_report``), so they appear
+    together with the catalog they describe or not at all.
+    """
+    extras = {"outcomes": result.outcomes, "load_report": load_report(result.outcomes, result.staging)} if with_outcomes else None
+    return write_catalog(result.catalog, root, version, extras=extras)
 
 
 def load_report(outcomes: DataFrame, staging: S.Staging) -> DataFrame:

@@ -186,3 +186,20 @@ def test_fail_mode_rejects_before_writing(spark):
     pages = pages_df(spark, [page("f/atf1.json", [flavor("f", "x", vendor="nobody")])])
     with pytest.raises(L.LoadRejected):
         L.load_pages(pages, cat, on_invalid="fail")
+
+
+def test_bad_page_policies(spark):
+    cat = catalog(spark)
+    pages = pages_df(
+        spark,
+        [
+            page("v/vendors1.json", [vendor("vA", "Ay", "A")], feed="vendors", download_id=1),
+            page("f/atf1.json", [flavor("f1", "one")], download_id=2, number=1),
+            page("f/atf2.json", None, download_id=2, number=2, raw='[{"mix_sid": "f2", "na'),
+            page("f/atf3.json", [flavor("f3", "three")], download_id=2, number=3),
+        ],
+    )
+    stop = {r["identifier"] for r in L.load_pages(pages, cat, on_bad="stop").flavor_outcomes.collect()}
+    keep = {r["identifier"] for r in L.load_pages(pages, cat).flavor_outcomes.collect()}
+    assert stop == {"f1"}
+    assert keep == {"f1", "f3"}
