@@ -43,6 +43,49 @@ VENDOR_FIELDS = (
     jp.Field("has_code", "code", jp.PRESENT),
 )
 
+# Reference SQL (DuckDB) for the page statuses, the audit and the refetch list.
+_PAGE_STATUS = r"""
+  SELECT page_path, download_id, feed, page_number, timezone('UTC', landed_at) AS landed_at,
+         CASE WHEN regexp_full_match(body, '\s*') THEN 'empty'
+              WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN 'ok'
+              WHEN json_valid(body) THEN 'not_array' ELSE 'malformed' END AS status,
+         CASE WHEN NOT regexp_full_match(body, '\s*') AND json_valid(body) AND json_type(body) = 'ARRAY'
+              THEN CAST(json_array_length(body) AS INTEGER) END AS records
+  FROM feed_pages
+"""
+
+SCREEN_PAGES_SQL = f"""
+WITH s AS ({_PAGE_STATUS}),
+stops AS (SELECT download_id, min(page_path) AS stop_path FROM s WHERE status IN ('malformed', 'empty') GROUP BY download_id)
+SELECT s.page_path, s.download_id, s.feed, s.status, s.records,
+       s.status = 'ok' AS kept_quarantine,
+       s.status = 'ok' AND (stops.stop_path IS NULL OR s.page_path < stops.stop_path) AS kept_stop
+FROM s LEFT JOIN stops USING (download_id)
+"""
+
+AUDIT_PAGES_SQL = f"""
+WITH w AS (
+  SELECT download_id, feed, page_size, unnest(range(first_page, first_page + pages_requested)) AS page_number
+  FROM download_runs WHERE pages_requested > 0
+), s AS ({_PAGE_STATUS})
+SELECT w.download_id, w.feed, CAST(w.page_number AS INTEGER) AS page_number,
+       CASE WHEN s.landed_at IS NULL OR s.status = 'empty' THEN 'missing'
+            WHEN s.status <> 'ok' THEN 'bad'
+            WHEN s.records >= w.page_size THEN 'full' ELSE 'short' END AS status,
+       CASE WHEN s.status = 'ok' THEN s.records END AS records,
+       s.landed_at
+FROM w LEFT JOIN s ON s.download_id = w.download_id AND s.page_number = w.page_number
+"""
+
+REFETCH_LIST_SQL = f"""
+WITH a AS ({AUDIT_PAGES_SQL}),
+r AS (SELECT a.*, d.started_at FROM a JOIN download_runs d USING (download_id))
+SELECT feed, page_number, CAST(count(*) AS BIGINT) AS attempts,
+       arg_max(status, (started_at, download_id)) AS last_status
+FROM r GROUP BY feed, page_number
+HAVING sum(CASE WHEN status IN ('full', 'short') THEN 1 ELSE 0 END) = 0
+"""
+
 # Reference SQL (DuckDB) for download_lateness.
 DOWNLOAD_LATENESS_SQL = """
 SELECT r.download_id, r.feed,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
@@ -19,6 +20,9 @@ CASES = [
     ("master_key_collisions", catalog.master_key_collisions, quality.MASTER_KEY_COLLISIONS_SQL),
     ("identifier_conflicts", catalog.identifier_conflicts, quality.IDENTIFIER_CONFLICTS_SQL),
     ("download_lateness", feed.download_lateness, pages.DOWNLOAD_LATENESS_SQL),
+    ("screen_pages", feed.screen_pages, pages.SCREEN_PAGES_SQL),
+    ("audit_pages", feed.audit_pages, pages.AUDIT_PAGES_SQL),
+    ("refetch_list", feed.refetch_list, pages.REFETCH_LIST_SQL),
     ("read_scrape_logs", sheets.read_scrape_logs, sheet_sources.READ_SCRAPE_LOGS_SQL),
     ("filter_accepted", feed.filter_accepted, staging.FILTER_ACCEPTED_SQL),
     ("lookup_first", feed.lookup_first, staging.LOOKUP_FIRST_SQL),
@@ -29,6 +33,8 @@ TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "ve
 
 
 def _norm(value):
+    if isinstance(value, datetime) and value.tzinfo is not None:
+        return value.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         return round(value, 9) if not math.isnan(value) else "nan"
     if isinstance(value, list):
