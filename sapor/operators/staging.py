@@ -25,8 +25,9 @@ CODE_WIDTH = 5
 # Reference SQL (DuckDB, tables as views under their names) for the staging queries below.
 # DuckDB's JSON functions flatten the pages independently of the scanner used here.
 _ELEMENTS = """
-  SELECT page_path, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || i || ']') AS rec, feed
-  FROM (SELECT page_path, feed, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
+  SELECT page_path, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || i || ']') AS rec, feed,
+         timezone('UTC', landed_at) AS landed_at
+  FROM (SELECT page_path, feed, body, landed_at, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i
         FROM feed_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY')
 """
 _FLAVORS = f"""
@@ -37,10 +38,11 @@ _FLAVORS = f"""
   FROM ({_ELEMENTS}) WHERE feed = 'flavors' AND json_type(rec) = 'OBJECT'
 """
 _VENDORS = f"""
-  SELECT page_path, position, json_extract_string(rec, '$.mix_sid') AS mix_sid,
+  SELECT page_path, position, landed_at, json_extract_string(rec, '$.mix_sid') AS mix_sid,
          CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(rec, '$.id') AS BIGINT) END AS id,
          json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.slug') AS slug,
-         json_extract_string(rec, '$.abbreviation') AS abbreviation
+         json_extract_string(rec, '$.abbreviation') AS abbreviation,
+         json_extract_string(rec, '$.website') AS website
   FROM ({_ELEMENTS}) WHERE feed = 'vendors' AND json_type(rec) = 'OBJECT'
 """
 
@@ -73,6 +75,75 @@ WHERE accepted AND (vendor_mix_sid IS NULL
       OR vendor_mix_sid NOT IN (SELECT mix_sid FROM ({_VENDORS}) WHERE mix_sid IS NOT NULL))
 """
 
+READ_VENDOR_PAGES_SQL = f"SELECT page_path, position, landed_at, id, mix_sid, name, slug, abbreviation, website FROM ({_VENDORS})"
+
+_STAGED_VENDORS = f"""
+  SELECT f.mix_sid AS identifier, f.name, f.slug, f.abbreviation AS code, f.page_path, f.position
+  FROM ({LOOKUP_FIRST_SQL}) f
+  WHERE f.mix_sid IN (SELECT vendor_mix_sid FROM ({_ACCEPTED}) WHERE accepted AND vendor_mix_sid IS NOT NULL)
+"""
+
+STAGE_VENDORS_SQL = f"SELECT identifier, name, slug, code, page_path, position FROM ({_STAGED_VENDORS})"
+
+CHECK_KEYS_SQL = f"""
+WITH sf AS (
+  SELECT page_path, position, mix_sid AS identifier FROM ({_ACCEPTED})
+  WHERE accepted AND vendor_mix_sid IN (SELECT identifier FROM ({_STAGED_VENDORS}))
+), sv AS (SELECT page_path, position, identifier FROM ({_STAGED_VENDORS})),
+s AS (SELECT 'flavor' AS entity, * FROM sf UNION ALL SELECT 'vendor', * FROM sv),
+c AS (SELECT entity, identifier, count(*) AS copies FROM s WHERE identifier IS NOT NULL GROUP BY entity, identifier)
+SELECT s.entity, s.page_path, s.position, s.identifier, 'null_identifier' AS problem, CAST(NULL AS BIGINT) AS copies
+FROM s WHERE s.identifier IS NULL
+UNION ALL
+SELECT s.entity, s.page_path, s.position, s.identifier, 'repeated_identifier', CAST(c.copies AS BIGINT)
+FROM s JOIN c ON c.entity = s.entity AND c.identifier = s.identifier WHERE c.copies > 1
+"""
+
+VENDOR_CHANGES_SQL = f"""
+SELECT mix_sid, CAST(count(DISTINCT (name, slug, abbreviation)) AS BIGINT) AS versions,
+       arg_min(name, (landed_at, page_path, position)) AS first_name,
+       arg_max(name, (landed_at, page_path, position)) AS last_name
+FROM ({_VENDORS}) WHERE mix_sid IS NOT NULL
+GROUP BY mix_sid HAVING count(DISTINCT (name, slug, abbreviation)) > 1
+"""
+
+REJECTED_BUT_LISTED_SQL = f"""
+SELECT a.page_path, a.position, a.mix_sid, x.flavor_id,
+       CASE WHEN {_truthy_sql('a.j')} THEN 'rejected' ELSE 'unconfirmed' END AS reason
+FROM ({_ACCEPTED}) a
+JOIN (SELECT DISTINCT identifier, flavor_id FROM flavor_identifier WHERE data_supplier_id = 2) x ON x.identifier = a.mix_sid
+WHERE NOT a.accepted
+"""
+
+UNSEEN_CATALOG_FLAVORS_SQL = f"""
+WITH l AS (SELECT DISTINCT flavor_id, identifier FROM flavor_identifier WHERE data_supplier_id = 2),
+seen AS (SELECT DISTINCT mix_sid FROM ({_FLAVORS}) WHERE mix_sid IS NOT NULL)
+SELECT f.id, f.vendor_id, f.name, CAST(count(*) AS BIGINT) AS links
+FROM catalog_flavor f JOIN l ON l.flavor_id = f.id
+GROUP BY f.id, f.vendor_id, f.name
+HAVING sum(CASE WHEN l.identifier IN (SELECT mix_sid FROM seen) THEN 1 ELSE 0 END) = 0
+"""
+
+DIRECT_VENDOR_INSERT_SQL = f"""
+WITH v AS (SELECT * FROM ({_VENDORS})),
+firsts AS (SELECT id, min((page_path, position)) AS fp FROM v WHERE id IS NOT NULL GROUP BY id),
+r AS (
+  SELECT v.page_path, v.position, v.id,
+         CASE WHEN v.id IS NULL THEN 'null_id'
+              WHEN v.id IN (SELECT id FROM catalog_vendor) THEN 'existing_id'
+              WHEN (v.page_path, v.position) <> firsts.fp THEN 'repeated_id' END AS reason
+  FROM v LEFT JOIN firsts ON firsts.id = v.id
+)
+SELECT page_path, position, id, CASE WHEN reason IS NULL THEN 'inserted' ELSE 'rejected' END AS status, reason FROM r
+"""
+
+HEAVY_VENDORS_SQL = f"""
+SELECT vendor_mix_sid, CAST(count(*) AS DOUBLE) AS records FROM ({_FLAVORS})
+WHERE vendor_mix_sid IS NOT NULL
+GROUP BY vendor_mix_sid
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM ({_FLAVORS}))
+"""
+
 REFERENCED_PARENTS_SQL = f"""
 SELECT vendor_mix_sid, CAST(count(*) AS BIGINT) AS accepted_flavors,
        vendor_mix_sid IN (SELECT mix_sid FROM ({_VENDORS}) WHERE mix_sid IS NOT NULL) AS has_vendor_record

@@ -28,6 +28,14 @@ CASES = [
     ("lookup_first", feed.lookup_first, staging.LOOKUP_FIRST_SQL),
     ("find_orphans", feed.find_orphans, staging.FIND_ORPHANS_SQL),
     ("referenced_parents", feed.referenced_parents, staging.REFERENCED_PARENTS_SQL),
+    ("read_vendor_pages", feed.read_vendor_pages, staging.READ_VENDOR_PAGES_SQL),
+    ("stage_vendors", feed.stage_vendors, staging.STAGE_VENDORS_SQL),
+    ("check_keys", feed.check_keys, staging.CHECK_KEYS_SQL),
+    ("vendor_changes", catalog.vendor_changes, staging.VENDOR_CHANGES_SQL),
+    ("rejected_but_listed", catalog.rejected_but_listed, staging.REJECTED_BUT_LISTED_SQL),
+    ("unseen_catalog_flavors", catalog.unseen_catalog_flavors, staging.UNSEEN_CATALOG_FLAVORS_SQL),
+    ("direct_vendor_insert", feed.direct_vendor_insert, staging.DIRECT_VENDOR_INSERT_SQL),
+    ("heavy_vendors", catalog.heavy_vendors, staging.HEAVY_VENDORS_SQL),
 ]
 TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "vendor_identifier", "flavor_identifier", "sheet_lines"]
 
