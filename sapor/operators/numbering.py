@@ -16,11 +16,6 @@ _PID = "_part"
 _MID = "_mono"
 
 
-def _target_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 1, name: str = "rn", partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = start, start+1, ... in ``order_by`` order (which must be a total order on the rows).
 
@@ -31,8 +26,9 @@ def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 1, nam
     from sapor.session import work_root
 
     work_root(df.sparkSession)
-    n = partitions or _target_partitions(df)
-    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Without an explicit count, adaptive execution may coalesce the range partitions (they stay in order).
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    ranged = ranged.sortWithinPartitions(*order_by)
     tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
     tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy(_PID).agg(F.count("*").alias("_n"))

@@ -100,8 +100,10 @@ def ordered_scan(
     spark = df.sparkSession
     work_root(spark)
     keys, order, max_cols = list(keys), list(order), list(max_cols)
-    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ranged = df.repartitionByRange(n, *keys, *order).sortWithinPartitions(*keys, *order)
+    # Without an explicit count, adaptive execution may coalesce the range partitions; coalesced
+    # partitions stay contiguous in key order, which is all the boundary correction relies on.
+    ranged = df.repartitionByRange(partitions, *keys, *order) if partitions else df.repartitionByRange(*keys, *order)
+    ranged = ranged.sortWithinPartitions(*keys, *order)
     fields = list(df.schema.fields) + [T.StructField(_PID, T.IntegerType())]
     if rank_col:
         fields.append(T.StructField(rank_col, T.LongType()))

@@ -239,7 +239,10 @@ def publish(result: LoadResult, root: str, version: str, with_outcomes: bool = F
     the same version (as ``outcomes`` and ``load_report``), so they appear
     together with the catalog they describe or not at all.
     """
-    extras = {"outcomes": result.outcomes, "load_report": load_report(result.outcomes, result.staging)} if with_outcomes else None
+    extras = None
+    if with_outcomes:
+        outcomes = result.outcomes.checkpoint(eager=True)
+        extras = {"outcomes": outcomes, "load_report": load_report(outcomes, result.staging)}
     return write_catalog(result.catalog, root, version, extras=extras)
 
 
