@@ -33,6 +33,9 @@ _ELEMENTS = """
 _FLAVORS = f"""
   SELECT page_path, position,
          json_extract_string(rec, '$.mix_sid') AS mix_sid,
+         json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.slug') AS slug,
+         json_type(rec, '$.density') AS density_type, json_extract(rec, '$.density') AS density_json,
+         json_extract_string(rec, '$.density') AS density_text,
          CASE WHEN json_type(rec, '$.vendor') = 'OBJECT' THEN json_extract_string(rec, '$.vendor.mix_sid') END AS vendor_mix_sid,
          json_extract(rec, '$.confirmed') AS c, json_extract(rec, '$.rejected') AS j
   FROM ({_ELEMENTS}) WHERE feed = 'flavors' AND json_type(rec) = 'OBJECT'
@@ -137,6 +140,59 @@ r AS (
 SELECT page_path, position, id, CASE WHEN reason IS NULL THEN 'inserted' ELSE 'rejected' END AS status, reason FROM r
 """
 
+_DECIMAL_RE = r"^[\t\n\x0B\f\r ]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[\t\n\x0B\f\r ]*$"
+_DENSITY_NUMBER = (
+    "CASE WHEN density_type IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN density_json "
+    f"WHEN density_type = 'VARCHAR' AND regexp_matches(density_text, '{_DECIMAL_RE}') THEN trim(density_text, ' \t\n\x0B\f\r') END"
+)
+
+ENFORCE_TYPES_SQL = f"""
+WITH sv AS (SELECT * FROM ({_STAGED_VENDORS})),
+sf AS (
+  SELECT page_path, position, mix_sid AS identifier, vendor_mix_sid AS vendor_identifier, name, slug,
+         density_type, {_DENSITY_NUMBER} AS num
+  FROM ({_ACCEPTED}) WHERE accepted AND vendor_mix_sid IN (SELECT identifier FROM sv)
+),
+r AS (
+  SELECT 'vendor' AS entity, page_path, position, identifier,
+         list_filter([CASE WHEN length(name) > 200 THEN 'name_too_long' END,
+                      CASE WHEN length(slug) > 200 THEN 'slug_too_long' END,
+                      CASE WHEN length(code) > 5 THEN 'code_too_long' END], lambda x: x IS NOT NULL) AS reasons
+  FROM sv
+  UNION ALL
+  SELECT 'flavor', page_path, position, identifier,
+         list_filter([CASE WHEN length(name) > 200 THEN 'name_too_long' END,
+                      CASE WHEN length(slug) > 200 THEN 'slug_too_long' END,
+                      CASE WHEN length(vendor_identifier) > 200 THEN 'vendor_identifier_too_long' END,
+                      CASE WHEN density_type IS NOT NULL AND density_type <> 'NULL' AND num IS NULL THEN 'density_not_numeric' END,
+                      CASE WHEN num IS NOT NULL AND (TRY_CAST(num AS DECIMAL(38, 18)) IS NULL
+                                OR abs(round(TRY_CAST(num AS DECIMAL(38, 18)), 4)) >= 10) THEN 'density_overflow' END],
+                     lambda x: x IS NOT NULL)
+  FROM sf
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+VENDOR_FLAVOR_SUMMARY_SQL = f"""
+SELECT vendor_mix_sid, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(DISTINCT mix_sid) AS BIGINT) AS distinct_identifiers,
+       CAST(count(DISTINCT name) AS BIGINT) AS distinct_names,
+       min(TRY_CAST(num AS DOUBLE)) AS min_density, max(TRY_CAST(num AS DOUBLE)) AS max_density,
+       avg(TRY_CAST(num AS DOUBLE)) AS mean_density
+FROM (SELECT *, {_DENSITY_NUMBER} AS num FROM ({_ACCEPTED})) WHERE accepted
+GROUP BY vendor_mix_sid
+"""
+
+NAME_VARIANTS_SQL = rf"""
+SELECT vendor_mix_sid, name_key, list_sort(list(DISTINCT name)) AS names, CAST(count(*) AS BIGINT) AS records
+FROM (
+  SELECT vendor_mix_sid, name,
+         trim(regexp_replace(lower(name), '[\t\n\x0B\f\r \p{{Z}}\x{{180E}}]+', ' ', 'g')) AS name_key
+  FROM ({_ACCEPTED}) WHERE accepted AND vendor_mix_sid IS NOT NULL AND name IS NOT NULL
+)
+GROUP BY vendor_mix_sid, name_key HAVING count(DISTINCT name) > 1
+"""
+
 HEAVY_VENDORS_SQL = f"""
 SELECT vendor_mix_sid, CAST(count(*) AS DOUBLE) AS records FROM ({_FLAVORS})
 WHERE vendor_mix_sid IS NOT NULL

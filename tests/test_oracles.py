@@ -36,6 +36,9 @@ CASES = [
     ("unseen_catalog_flavors", catalog.unseen_catalog_flavors, staging.UNSEEN_CATALOG_FLAVORS_SQL),
     ("direct_vendor_insert", feed.direct_vendor_insert, staging.DIRECT_VENDOR_INSERT_SQL),
     ("heavy_vendors", catalog.heavy_vendors, staging.HEAVY_VENDORS_SQL),
+    ("enforce_types", feed.enforce_types, staging.ENFORCE_TYPES_SQL),
+    ("vendor_flavor_summary", catalog.vendor_flavor_summary, staging.VENDOR_FLAVOR_SUMMARY_SQL),
+    ("name_variants", catalog.name_variants, staging.NAME_VARIANTS_SQL),
 ]
 TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "vendor_identifier", "flavor_identifier", "sheet_lines"]
 
