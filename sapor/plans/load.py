@@ -30,6 +30,104 @@ SKIPPED = "skipped"
 UNREFERENCED = "unreferenced"
 FEED_SUPPLIER = 2
 
+# Reference SQL (DuckDB, tables as views under their names) for the merges and the whole load,
+# composed from the staging statements in sapor.operators.staging.
+_MERGE_CTES = f"""
+acc AS ({S._ACCEPTED}),
+sv AS ({S._STAGED_VENDORS}),
+listed AS (
+  SELECT entity, page_path, position FROM ({S.ENFORCE_TYPES_SQL})
+  UNION SELECT entity, page_path, position FROM ({S.CHECK_KEYS_SQL})
+),
+vv AS (SELECT sv.* FROM sv ANTI JOIN (SELECT * FROM listed WHERE entity = 'vendor') l USING (page_path, position)),
+vx AS (SELECT identifier, min(vendor_id) AS link_id FROM vendor_identifier WHERE data_supplier_id = 2 GROUP BY identifier),
+vnat AS (SELECT name, code, min(id) AS nat_id FROM catalog_vendor WHERE name IS NOT NULL AND code IS NOT NULL GROUP BY name, code),
+vd0 AS (
+  SELECT vv.*, vx.link_id, vnat.nat_id,
+         CASE WHEN vx.link_id IS NOT NULL THEN 'updated'
+              WHEN vnat.nat_id IS NOT NULL THEN 'linked'
+              WHEN vv.name IS NULL OR vv.code IS NULL THEN 'invalid' ELSE 'inserted' END AS outcome
+  FROM vv LEFT JOIN vx USING (identifier) LEFT JOIN vnat ON vnat.name = vv.name AND vnat.code = vv.code
+),
+vgi AS (
+  SELECT name, code, (SELECT coalesce(max(id), 0) FROM catalog_vendor) + row_number() OVER (ORDER BY first_id) AS new_id
+  FROM (SELECT name, code, min(identifier) AS first_id FROM vd0 WHERE outcome = 'inserted' GROUP BY name, code)
+),
+vd AS (
+  SELECT vd0.*, CASE vd0.outcome WHEN 'updated' THEN link_id WHEN 'linked' THEN nat_id WHEN 'inserted' THEN vgi.new_id END AS master_id
+  FROM vd0 LEFT JOIN vgi ON vd0.outcome = 'inserted' AND vgi.name = vd0.name AND vgi.code = vd0.code
+),
+vlinks AS (
+  SELECT identifier, min(vendor_id) AS vendor_id FROM (
+    SELECT identifier, vendor_id FROM vendor_identifier WHERE data_supplier_id = 2
+    UNION ALL SELECT identifier, master_id FROM vd WHERE outcome IN ('linked', 'inserted')
+  ) GROUP BY identifier
+),
+sf AS (
+  SELECT page_path, position, mix_sid AS identifier, vendor_mix_sid AS vendor_identifier, name
+  FROM acc WHERE accepted AND vendor_mix_sid IN (SELECT identifier FROM sv)
+),
+vf AS (SELECT sf.* FROM sf ANTI JOIN (SELECT * FROM listed WHERE entity = 'flavor') l USING (page_path, position)),
+rf AS (SELECT vf.*, vlinks.vendor_id FROM vf LEFT JOIN vlinks ON vlinks.identifier = vf.vendor_identifier),
+fr AS (SELECT *, row_number() OVER (PARTITION BY vendor_id, name ORDER BY identifier) AS rank FROM rf WHERE vendor_id IS NOT NULL),
+fx AS (SELECT identifier, min(flavor_id) AS link_id FROM flavor_identifier WHERE data_supplier_id = 2 GROUP BY identifier),
+fnat AS (SELECT vendor_id, name, min(id) AS nat_id FROM catalog_flavor WHERE name IS NOT NULL GROUP BY vendor_id, name),
+fd0 AS (
+  SELECT fr.*, fx.link_id, fnat.nat_id,
+         CASE WHEN fx.link_id IS NOT NULL THEN 'updated' WHEN fr.rank > 1 THEN 'duplicate'
+              WHEN fr.name IS NULL THEN 'invalid' WHEN fnat.nat_id IS NOT NULL THEN 'linked' ELSE 'inserted' END AS outcome
+  FROM fr LEFT JOIN fx USING (identifier) LEFT JOIN fnat ON fnat.vendor_id = fr.vendor_id AND fnat.name = fr.name
+),
+fins AS (
+  SELECT identifier, (SELECT coalesce(max(id), 0) FROM catalog_flavor) + row_number() OVER (ORDER BY identifier) AS new_id
+  FROM fd0 WHERE outcome = 'inserted'
+),
+fd AS (
+  SELECT fd0.page_path, fd0.position, fd0.identifier, fd0.vendor_id, CAST(fd0.rank AS INTEGER) AS rank, fd0.outcome,
+         CAST(CASE fd0.outcome WHEN 'updated' THEN link_id WHEN 'linked' THEN nat_id WHEN 'inserted' THEN fins.new_id END AS BIGINT) AS master_id
+  FROM fd0 LEFT JOIN fins ON fd0.outcome = 'inserted' AND fins.identifier = fd0.identifier
+  UNION ALL
+  SELECT page_path, position, identifier, CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), 'orphan', CAST(NULL AS BIGINT)
+  FROM rf WHERE vendor_id IS NULL
+),
+orph AS ({S.FIND_ORPHANS_SQL}),
+first_v AS ({S.LOOKUP_FIRST_SQL}),
+outcomes AS (
+  SELECT 'flavor' AS entity, a.page_path, a.position, a.mix_sid AS identifier,
+         CASE WHEN NOT a.accepted THEN 'skipped'
+              WHEN o.page_path IS NOT NULL THEN 'orphan'
+              WHEN l.page_path IS NOT NULL THEN 'invalid' ELSE fd.outcome END AS outcome,
+         CASE WHEN a.accepted AND o.page_path IS NULL AND l.page_path IS NULL AND fd.outcome IN ('updated', 'linked', 'inserted')
+              THEN fd.master_id END AS master_id
+  FROM acc a
+  LEFT JOIN orph o ON o.page_path = a.page_path AND o.position = a.position
+  LEFT JOIN (SELECT DISTINCT page_path, position FROM listed WHERE entity = 'flavor') l ON l.page_path = a.page_path AND l.position = a.position
+  LEFT JOIN fd ON fd.page_path = a.page_path AND fd.position = a.position
+  UNION ALL
+  SELECT 'vendor', f.page_path, f.position, f.mix_sid,
+         CASE WHEN f.mix_sid NOT IN (SELECT identifier FROM sv) THEN 'unreferenced'
+              WHEN l.page_path IS NOT NULL THEN 'invalid' ELSE vd.outcome END,
+         CASE WHEN f.mix_sid IN (SELECT identifier FROM sv) AND l.page_path IS NULL AND vd.outcome IN ('updated', 'linked', 'inserted')
+              THEN CAST(vd.master_id AS BIGINT) END
+  FROM first_v f
+  LEFT JOIN (SELECT DISTINCT page_path, position FROM listed WHERE entity = 'vendor') l ON l.page_path = f.page_path AND l.position = f.position
+  LEFT JOIN vd ON vd.page_path = f.page_path AND vd.position = f.position
+)
+"""
+
+MERGE_VENDORS_SQL = f"WITH {_MERGE_CTES} SELECT identifier, outcome, CAST(master_id AS BIGINT) AS master_id FROM vd"
+
+MERGE_FLAVORS_SQL = f"WITH {_MERGE_CTES} SELECT page_path, position, identifier, vendor_id, rank, outcome, master_id FROM fd"
+
+IMPORT_CATALOG_SQL = f"WITH {_MERGE_CTES} SELECT entity, page_path, position, identifier, outcome, master_id FROM outcomes"
+
+LOAD_REPORT_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT entity, outcome, CAST(count(*) AS BIGINT) AS n FROM outcomes GROUP BY entity, outcome
+UNION ALL SELECT 'vendor', 'staged', CAST(count(*) AS BIGINT) FROM sv
+UNION ALL SELECT 'flavor', 'staged', CAST(count(*) AS BIGINT) FROM sf
+"""
+
 OUTCOME_COLUMNS = ["entity", "page_path", "position", "identifier", "outcome", "master_id"]
 FLAVOR_DECISION_COLUMNS = ["page_path", "position", "identifier", "vendor_id", "rank", "outcome", "master_id"]
 

@@ -11,6 +11,7 @@ import pytest
 
 from sapor.jobs import catalog, feed, sheets
 from sapor.operators import merge, quality, staging
+from sapor.plans import load
 from sapor.sources import pages, sheets as sheet_sources
 
 CASES = [
@@ -39,6 +40,10 @@ CASES = [
     ("enforce_types", feed.enforce_types, staging.ENFORCE_TYPES_SQL),
     ("vendor_flavor_summary", catalog.vendor_flavor_summary, staging.VENDOR_FLAVOR_SUMMARY_SQL),
     ("name_variants", catalog.name_variants, staging.NAME_VARIANTS_SQL),
+    ("merge_vendors", feed.merge_vendors, load.MERGE_VENDORS_SQL),
+    ("merge_flavors", feed.merge_flavors, load.MERGE_FLAVORS_SQL),
+    ("import_catalog", feed.import_catalog, load.IMPORT_CATALOG_SQL),
+    ("load_report", feed.load_report, load.LOAD_REPORT_SQL),
 ]
 TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "vendor_identifier", "flavor_identifier", "sheet_lines"]
 
