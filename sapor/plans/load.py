@@ -128,6 +128,91 @@ UNION ALL SELECT 'vendor', 'staged', CAST(count(*) AS BIGINT) FROM sv
 UNION ALL SELECT 'flavor', 'staged', CAST(count(*) AS BIGINT) FROM sf
 """
 
+RESOLVE_FOREIGN_KEY_SQL = f"WITH {_MERGE_CTES} SELECT page_path, position, identifier, vendor_id FROM rf WHERE vendor_id IS NOT NULL"
+
+EXCLUDE_LINKED_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT page_path, position, identifier, vendor_id FROM rf
+WHERE vendor_id IS NOT NULL AND identifier NOT IN (SELECT identifier FROM flavor_identifier WHERE data_supplier_id = 2)
+"""
+
+RANK_DUPLICATES_SQL = f"WITH {_MERGE_CTES} SELECT page_path, position, identifier, vendor_id, name, CAST(rank AS INTEGER) AS rank FROM fr"
+
+ASSIGN_IDS_SQL = f"WITH {_MERGE_CTES} SELECT identifier, master_id AS id FROM fd WHERE outcome = 'inserted'"
+
+MATCH_BY_IDENTIFIER_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT DISTINCT 'vendor' AS entity, vv.identifier, x.vendor_id AS master_id
+FROM vv JOIN vendor_identifier x ON x.identifier = vv.identifier AND x.data_supplier_id = 2
+UNION
+SELECT DISTINCT 'flavor', vf.identifier, x.flavor_id
+FROM vf JOIN flavor_identifier x ON x.identifier = vf.identifier AND x.data_supplier_id = 2
+"""
+
+_UNLINKED_VENDORS = "SELECT * FROM vv WHERE identifier NOT IN (SELECT identifier FROM vendor_identifier WHERE data_supplier_id = 2)"
+
+MATCH_BY_NATURAL_KEY_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT u.identifier, min(c.id) AS master_id, CAST(count(*) AS BIGINT) AS matches
+FROM ({_UNLINKED_VENDORS}) u JOIN catalog_vendor c ON c.name = u.name AND c.code = u.code
+GROUP BY u.identifier
+"""
+
+FIND_NEW_ROWS_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT u.identifier, u.name, u.slug, u.code, u.name IS NOT NULL AND u.code IS NOT NULL AS insertable
+FROM ({_UNLINKED_VENDORS}) u
+WHERE NOT EXISTS (SELECT 1 FROM catalog_vendor c WHERE c.name = u.name AND c.code = u.code)
+"""
+
+INSERT_NEW_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT CAST(master_id AS BIGINT) AS id, min(name) AS name, arg_min(slug, identifier) AS slug, min(code) AS code,
+       list_sort(list(identifier)) AS identifiers
+FROM vd WHERE outcome = 'inserted' GROUP BY master_id
+"""
+
+UPDATE_MATCHED_SQL = f"""
+WITH {_MERGE_CTES},
+w AS (
+  SELECT x.vendor_id, arg_min(vd.name, vd.identifier) AS name, arg_min(vd.slug, vd.identifier) AS slug,
+         arg_min(vd.code, vd.identifier) AS code, true AS hit
+  FROM vd JOIN vendor_identifier x ON x.identifier = vd.identifier AND x.data_supplier_id = 2
+  WHERE vd.outcome = 'updated' GROUP BY x.vendor_id
+)
+SELECT c.id,
+       CASE WHEN w.hit THEN w.name ELSE c.name END AS name,
+       CASE WHEN w.hit THEN w.slug ELSE c.slug END AS slug,
+       CASE WHEN w.hit THEN w.code ELSE c.code END AS code,
+       coalesce(w.hit AND (c.name IS DISTINCT FROM w.name OR c.slug IS DISTINCT FROM w.slug OR c.code IS DISTINCT FROM w.code), false) AS changed
+FROM catalog_vendor c LEFT JOIN w ON w.vendor_id = c.id
+"""
+
+LINK_IDENTIFIERS_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT flavor_id, data_supplier_id, identifier FROM flavor_identifier
+UNION ALL
+SELECT master_id, 2, identifier FROM fd WHERE outcome IN ('linked', 'inserted')
+"""
+
+OUTCOME_BY_DOWNLOAD_SQL = f"""
+WITH {_MERGE_CTES}
+SELECT p.download_id, o.outcome, CAST(count(*) AS BIGINT) AS n
+FROM outcomes o JOIN feed_pages p ON p.page_path = o.page_path
+WHERE o.entity = 'flavor' GROUP BY p.download_id, o.outcome
+"""
+
+QUARANTINE_ROWS_SQL = f"""
+WITH {_MERGE_CTES},
+q AS (
+  SELECT 'flavor' AS entity, page_path, position, mix_sid AS identifier, [reason] AS reasons FROM ({S.FIND_ORPHANS_SQL})
+  UNION ALL SELECT entity, page_path, position, identifier, reasons FROM ({S.ENFORCE_TYPES_SQL})
+  UNION ALL SELECT entity, page_path, position, identifier, [problem] FROM ({S.CHECK_KEYS_SQL})
+)
+SELECT entity, page_path, position, min(identifier) AS identifier, list_sort(list_distinct(flatten(list(reasons)))) AS reasons
+FROM q GROUP BY entity, page_path, position
+"""
+
 OUTCOME_COLUMNS = ["entity", "page_path", "position", "identifier", "outcome", "master_id"]
 FLAVOR_DECISION_COLUMNS = ["page_path", "position", "identifier", "vendor_id", "rank", "outcome", "master_id"]
 

@@ -44,6 +44,18 @@ CASES = [
     ("merge_flavors", feed.merge_flavors, load.MERGE_FLAVORS_SQL),
     ("import_catalog", feed.import_catalog, load.IMPORT_CATALOG_SQL),
     ("load_report", feed.load_report, load.LOAD_REPORT_SQL),
+    ("resolve_foreign_key", feed.resolve_foreign_key, load.RESOLVE_FOREIGN_KEY_SQL),
+    ("exclude_linked", feed.exclude_linked, load.EXCLUDE_LINKED_SQL),
+    ("rank_duplicates", feed.rank_duplicates, load.RANK_DUPLICATES_SQL),
+    ("assign_ids", feed.assign_ids, load.ASSIGN_IDS_SQL),
+    ("match_by_identifier", feed.match_by_identifier, load.MATCH_BY_IDENTIFIER_SQL),
+    ("match_by_natural_key", feed.match_by_natural_key, load.MATCH_BY_NATURAL_KEY_SQL),
+    ("find_new_rows", feed.find_new_rows, load.FIND_NEW_ROWS_SQL),
+    ("insert_new", feed.insert_new, load.INSERT_NEW_SQL),
+    ("update_matched", feed.update_matched, load.UPDATE_MATCHED_SQL),
+    ("link_identifiers", feed.link_identifiers, load.LINK_IDENTIFIERS_SQL),
+    ("outcome_by_download", feed.outcome_by_download, load.OUTCOME_BY_DOWNLOAD_SQL),
+    ("quarantine_rows", feed.quarantine_rows, load.QUARANTINE_ROWS_SQL),
 ]
 TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "vendor_identifier", "flavor_identifier", "sheet_lines"]
 
