@@ -57,6 +57,11 @@ CASES = [
     ("outcome_by_download", feed.outcome_by_download, load.OUTCOME_BY_DOWNLOAD_SQL),
     ("quarantine_rows", feed.quarantine_rows, load.QUARANTINE_ROWS_SQL),
 ]
+# Jobs that run a whole load are compared on sf0.01 and the odd tables only, to keep the suite short.
+WHOLE_LOAD = {
+    "merge_vendors", "merge_flavors", "import_catalog", "load_report", "resolve_foreign_key", "exclude_linked",
+    "rank_duplicates", "assign_ids", "insert_new", "update_matched", "link_identifiers", "outcome_by_download",
+}
 TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "vendor_identifier", "flavor_identifier", "sheet_lines"]
 
 
@@ -78,6 +83,8 @@ def _key(row):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_reference_sql(spark, data_root, folder, name, job, sql):
     base = os.path.join(data_root, folder)
+    if folder == "sf0.001" and name in WHOLE_LOAD:
+        pytest.skip("whole loads are compared on sf0.01 and odd")
     if not os.path.isdir(base):
         pytest.skip(f"no {folder} tables")
     con = duckdb.connect()
