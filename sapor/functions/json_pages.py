@@ -3,7 +3,7 @@
 A page is one JSON document that should hold an array of records. Spark's JSON
 functions re-render numbers (``1.0310`` comes back as ``1.031``) and accept
 trailing garbage after a complete value, while the loader needs every field's
-literal exactly as written and a strict verdict on each page. This module holds
+literal exactly as written and a strict status for each page. This module holds
 the one per-page helper that needs Python: a strict scan built on the standard
 library's JSON scanner, run Arrow-batched inside ``mapInArrow`` so that Spark
 partitions the pages and everything downstream stays in Spark expressions.
@@ -93,7 +93,7 @@ def as_literal(value) -> str | None:
 
 
 def scan_page(body: str | None, decoder: json.JSONDecoder | None = None):
-    """Strict verdict on one page and its top-level elements.
+    """Strict status of one page and its top-level elements.
 
     Returns ``(status, element_count, elements)`` where each element is
     ``(decoded_value, raw_text)``. Elements are returned only for ``ok`` pages.

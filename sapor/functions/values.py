@@ -63,7 +63,7 @@ def numeric_text(literal) -> Column:
     inner = json_string_value(lit)
     return (
         F.when(lit.rlike(JSON_NUMBER), lit)
-        .when(lit.startswith('"') & inner.rlike(DECIMAL_TEXT), F.trim(inner, F.lit(" \t\n\x0b\f\r")))
+        .when(lit.startswith('"') & inner.rlike(DECIMAL_TEXT), F.regexp_replace(inner, r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$", ""))
     )
 
 

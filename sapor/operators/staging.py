@@ -104,8 +104,8 @@ FROM s JOIN c ON c.entity = s.entity AND c.identifier = s.identifier WHERE c.cop
 
 VENDOR_CHANGES_SQL = f"""
 SELECT mix_sid, CAST(count(DISTINCT (name, slug, abbreviation)) AS BIGINT) AS versions,
-       arg_min(name, (landed_at, page_path, position)) AS first_name,
-       arg_max(name, (landed_at, page_path, position)) AS last_name
+       arg_min_null(name, (landed_at, page_path, position)) AS first_name,
+       arg_max_null(name, (landed_at, page_path, position)) AS last_name
 FROM ({_VENDORS}) WHERE mix_sid IS NOT NULL
 GROUP BY mix_sid HAVING count(DISTINCT (name, slug, abbreviation)) > 1
 """

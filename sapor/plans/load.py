@@ -64,8 +64,10 @@ vlinks AS (
   ) GROUP BY identifier
 ),
 sf AS (
-  SELECT page_path, position, mix_sid AS identifier, vendor_mix_sid AS vendor_identifier, name
-  FROM acc WHERE accepted AND vendor_mix_sid IN (SELECT identifier FROM sv)
+  SELECT page_path, position, mix_sid AS identifier, vendor_mix_sid AS vendor_identifier, name, slug,
+         CASE WHEN abs(round(TRY_CAST(num AS DECIMAL(38, 18)), 4)) < 10
+              THEN CAST(round(TRY_CAST(num AS DECIMAL(38, 18)), 4) AS DECIMAL(5, 4)) END AS density
+  FROM (SELECT *, {S._DENSITY_NUMBER} AS num FROM acc) WHERE accepted AND vendor_mix_sid IN (SELECT identifier FROM sv)
 ),
 vf AS (SELECT sf.* FROM sf ANTI JOIN (SELECT * FROM listed WHERE entity = 'flavor') l USING (page_path, position)),
 rf AS (SELECT vf.*, vlinks.vendor_id FROM vf LEFT JOIN vlinks ON vlinks.identifier = vf.vendor_identifier),
@@ -167,7 +169,7 @@ WHERE NOT EXISTS (SELECT 1 FROM catalog_vendor c WHERE c.name = u.name AND c.cod
 
 INSERT_NEW_SQL = f"""
 WITH {_MERGE_CTES}
-SELECT CAST(master_id AS BIGINT) AS id, min(name) AS name, arg_min(slug, identifier) AS slug, min(code) AS code,
+SELECT CAST(master_id AS BIGINT) AS id, min(name) AS name, arg_min_null(slug, identifier) AS slug, min(code) AS code,
        list_sort(list(identifier)) AS identifiers
 FROM vd WHERE outcome = 'inserted' GROUP BY master_id
 """
@@ -175,8 +177,8 @@ FROM vd WHERE outcome = 'inserted' GROUP BY master_id
 UPDATE_MATCHED_SQL = f"""
 WITH {_MERGE_CTES},
 w AS (
-  SELECT x.vendor_id, arg_min(vd.name, vd.identifier) AS name, arg_min(vd.slug, vd.identifier) AS slug,
-         arg_min(vd.code, vd.identifier) AS code, true AS hit
+  SELECT x.vendor_id, arg_min_null(vd.name, vd.identifier) AS name, arg_min_null(vd.slug, vd.identifier) AS slug,
+         arg_min_null(vd.code, vd.identifier) AS code, true AS hit
   FROM vd JOIN vendor_identifier x ON x.identifier = vd.identifier AND x.data_supplier_id = 2
   WHERE vd.outcome = 'updated' GROUP BY x.vendor_id
 )
@@ -202,6 +204,30 @@ FROM outcomes o JOIN feed_pages p ON p.page_path = o.page_path
 WHERE o.entity = 'flavor' GROUP BY p.download_id, o.outcome
 """
 
+CATALOG_DIFF_SQL = f"""
+WITH {_MERGE_CTES},
+upd AS (
+  SELECT x.flavor_id, arg_min_null(fd0.name, fd0.identifier) AS name, arg_min_null(fd0.slug, fd0.identifier) AS slug,
+         arg_min_null(fd0.density, fd0.identifier) AS density
+  FROM fd0 JOIN flavor_identifier x ON x.identifier = fd0.identifier AND x.data_supplier_id = 2
+  WHERE fd0.outcome = 'updated' GROUP BY x.flavor_id
+),
+after AS (
+  SELECT c.id, c.vendor_id,
+         CASE WHEN u.flavor_id IS NOT NULL THEN u.name ELSE c.name END AS name,
+         CASE WHEN u.flavor_id IS NOT NULL THEN u.slug ELSE c.slug END AS slug,
+         CASE WHEN u.flavor_id IS NOT NULL THEN u.density ELSE c.density END AS density
+  FROM catalog_flavor c LEFT JOIN upd u ON u.flavor_id = c.id
+  UNION ALL
+  SELECT fins.new_id, fd0.vendor_id, fd0.name, fd0.slug, fd0.density FROM fd0 JOIN fins USING (identifier)
+)
+SELECT a.id, a.vendor_id, CASE WHEN c.id IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       c.name AS old_name, a.name AS new_name, c.slug AS old_slug, a.slug AS new_slug,
+       CAST(c.density AS DECIMAL(5, 4)) AS old_density, CAST(a.density AS DECIMAL(5, 4)) AS new_density
+FROM after a LEFT JOIN catalog_flavor c ON c.id = a.id
+WHERE c.id IS NULL OR c.name IS DISTINCT FROM a.name OR c.slug IS DISTINCT FROM a.slug OR c.density IS DISTINCT FROM a.density
+"""
+
 QUARANTINE_ROWS_SQL = f"""
 WITH {_MERGE_CTES},
 q AS (

@@ -56,11 +56,13 @@ CASES = [
     ("link_identifiers", feed.link_identifiers, load.LINK_IDENTIFIERS_SQL),
     ("outcome_by_download", feed.outcome_by_download, load.OUTCOME_BY_DOWNLOAD_SQL),
     ("quarantine_rows", feed.quarantine_rows, load.QUARANTINE_ROWS_SQL),
+    ("catalog_diff", catalog.catalog_diff, load.CATALOG_DIFF_SQL),
 ]
 # Jobs that run a whole load are compared on sf0.01 and the odd tables only, to keep the suite short.
 WHOLE_LOAD = {
     "merge_vendors", "merge_flavors", "import_catalog", "load_report", "resolve_foreign_key", "exclude_linked",
     "rank_duplicates", "assign_ids", "insert_new", "update_matched", "link_identifiers", "outcome_by_download",
+    "catalog_diff",
 }
 TABLES = ["feed_pages", "download_runs", "catalog_vendor", "catalog_flavor", "vendor_identifier", "flavor_identifier", "sheet_lines"]
 
