@@ -23,6 +23,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sapor
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Let Spark remove checkpoint files once nothing references their data any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.driver.memory", os.environ.get("SAPOR_DRIVER_MEMORY", "8g"))
         .getOrCreate()
     )
