@@ -14,6 +14,24 @@ from sapor.functions.values import density_double, spaced_key, truthy
 
 RECORD_COLUMNS = ["vendor_mix_sid", "name", "slug", "density", "confirmed", "rejected"]
 
+# Reference SQL (DuckDB) for which record wins per identifier in latest_record_per_identifier: its locator,
+# landing time and copy count (the record's own values come from that page and position).
+LATEST_RECORD_LOCATOR_SQL = """
+WITH p AS (
+  SELECT page_path, download_id, timezone('UTC', landed_at) AS landed_at, body FROM feed_pages
+  WHERE feed = 'flavors' AND json_valid(body) AND json_type(body) = 'ARRAY'
+), e AS (
+  SELECT page_path, download_id, landed_at, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || i || ']') AS rec
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM p)
+), r AS (
+  SELECT *, json_extract_string(rec, '$.mix_sid') AS mix_sid FROM e WHERE json_type(rec) = 'OBJECT'
+)
+SELECT mix_sid, arg_max(page_path, (landed_at, download_id, page_path, position)) AS page_path,
+       arg_max(position, (landed_at, download_id, page_path, position)) AS position,
+       max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS versions
+FROM r WHERE mix_sid IS NOT NULL GROUP BY mix_sid
+"""
+
 
 def latest_record_per_identifier(records: DataFrame) -> DataFrame:
     """Per ``mix_sid``: the record from the latest landed page (ties: larger download id, page path, position) and its count."""

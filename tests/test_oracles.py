@@ -11,6 +11,7 @@ import pytest
 
 from sapor.jobs import catalog, feed, sheets
 from sapor.operators import merge, quality, staging
+from sapor.operators import feed_stats
 from sapor.plans import load
 from sapor.sources import pages, sheets as sheet_sources
 
@@ -98,3 +99,16 @@ def test_query_matches_reference_sql(spark, data_root, folder, name, job, sql):
     expected = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     got = sorted((tuple(_norm(r[c]) for c in cols) for r in job(spark, base).collect()), key=_key)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_record_winners_match_reference_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_pages AS SELECT * FROM read_parquet('{base}/feed_pages.parquet')")
+    expected = sorted(tuple(_norm(v) for v in r) for r in con.sql(feed_stats.LATEST_RECORD_LOCATOR_SQL).fetchall())
+    cols = ["mix_sid", "page_path", "position", "landed_at", "versions"]
+    got = sorted(tuple(_norm(r[c]) for c in cols) for r in catalog.latest_record_per_identifier(spark, base).select(*cols).collect())
+    assert got == expected
