@@ -97,6 +97,22 @@ FROM download_runs r LEFT JOIN feed_pages p ON p.download_id = r.download_id
 GROUP BY r.download_id, r.feed, r.started_at, r.finished_at
 """
 
+# Reference SQL (DuckDB) for every column of read_json_pages except density, whose number literals DuckDB
+# re-renders; flags keep their JSON literals (strings quoted) and strings their decoded text.
+READ_JSON_PAGES_FIELDS_SQL = """
+WITH p AS (SELECT page_path, body FROM feed_pages WHERE feed = 'flavors' AND json_valid(body) AND json_type(body) = 'ARRAY'),
+e AS (
+  SELECT page_path, CAST(i AS INTEGER) AS position, json_extract(body, '$[' || i || ']') AS rec
+  FROM (SELECT *, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM p)
+)
+SELECT page_path, position, json_extract_string(rec, '$.mix_sid') AS mix_sid,
+       CASE WHEN json_type(rec, '$.vendor') = 'OBJECT' THEN json_extract_string(rec, '$.vendor.mix_sid') END AS vendor_mix_sid,
+       json_extract_string(rec, '$.name') AS name, json_extract_string(rec, '$.slug') AS slug,
+       CASE WHEN json_type(rec, '$.confirmed') <> 'NULL' THEN CAST(json_extract(rec, '$.confirmed') AS VARCHAR) END AS confirmed,
+       CASE WHEN json_type(rec, '$.rejected') <> 'NULL' THEN CAST(json_extract(rec, '$.rejected') AS VARCHAR) END AS rejected
+FROM e WHERE json_type(rec) = 'OBJECT'
+"""
+
 FLAVOR_COLUMNS = ["page_path", "position", "mix_sid", "vendor_mix_sid", "name", "slug", "density", "confirmed", "rejected"]
 VENDOR_COLUMNS = ["page_path", "position", "landed_at", "id", "mix_sid", "name", "slug", "abbreviation", "website"]
 

@@ -112,3 +112,16 @@ def test_latest_record_winners_match_reference_sql(spark, data_root, folder):
     cols = ["mix_sid", "page_path", "position", "landed_at", "versions"]
     got = sorted(tuple(_norm(r[c]) for c in cols) for r in catalog.latest_record_per_identifier(spark, base).select(*cols).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flavor_record_fields_match_reference_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_pages AS SELECT * FROM read_parquet('{base}/feed_pages.parquet')")
+    rel = con.sql(pages.READ_JSON_PAGES_FIELDS_SQL)
+    expected = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    got = sorted((tuple(_norm(r[c]) for c in rel.columns) for r in feed.read_json_pages(spark, base).collect()), key=_key)
+    assert got == expected
