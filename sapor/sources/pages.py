@@ -117,8 +117,11 @@ FLAVOR_COLUMNS = ["page_path", "position", "mix_sid", "vendor_mix_sid", "name",
 VENDOR_COLUMNS = ["page_path", "position", "landed_at", "id", "mix_sid", "name", "slug", "abbreviation", "website"]
 
 
-def _page_meta(pages: DataFrame) -> DataFrame:
-    return pages.select("page_path", "download_id", "feed", "page_number", "landed_at", "body")
+PAGE_META = ("download_id", "page_number", "landed_at")
+
+
+def _page_meta(pages: DataFrame, meta=PAGE_META) -> DataFrame:
+    return pages.select("page_path", *meta, "feed", "body")
 
 
 def screen_pages(pages: DataFrame) -> DataFrame:
@@ -152,9 +155,12 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def flavor_records(pages: DataFrame, keep_raw: bool = False) -> DataFrame:
-    """Every JSON-object element of well-formed flavor pages, with page metadata and override fields."""
-    src = _page_meta(pages).where(F.col("feed") == FLAVORS).drop("feed")
+def flavor_records(pages: DataFrame, keep_raw: bool = False, meta=PAGE_META) -> DataFrame:
+    """Every JSON-object element of well-formed flavor pages, with the page columns in ``meta`` and override fields.
+
+    Only the columns asked for cross into the scanner, since column pruning stops at the Python boundary.
+    """
+    src = _page_meta(pages, meta).where(F.col("feed") == FLAVORS).drop("feed")
     return jp.page_records(src, FLAVOR_FIELDS, keep_raw=keep_raw)
 
 
@@ -167,7 +173,7 @@ def vendor_records(pages: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 def read_json_pages(pages: DataFrame) -> DataFrame:
     """One row per flavor record: page path, array position and the record's fields as text or JSON literals."""
-    return flavor_records(pages).select(*FLAVOR_COLUMNS)
+    return flavor_records(pages, meta=()).select(*FLAVOR_COLUMNS)
 
 
 def read_vendor_pages(pages: DataFrame) -> DataFrame:
