@@ -142,3 +142,9 @@ def identify_languages(docs: DataFrame) -> DataFrame:
     profiles = learn_profiles(docs.where(~held_out(F.col("doc_id"))))
     found = docs.withColumn("held_out", held_out(F.col("doc_id"))).withColumn("_found", classifier(profiles)("text"))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+
+
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, with their own columns; texts without letters go."""
+    profiles = learn_profiles(docs)
+    return docs.withColumn("_found", classifier(profiles)("text")).where(F.col("_found.lang_pred") != UNDETERMINED).drop("_found")

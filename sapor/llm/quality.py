@@ -57,25 +57,33 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Words inside 3-word windows that occur more than once."""
+    """Words inside 3-word windows that occur more than once.
 
-    def places(ordered: Column) -> Column:
-        """Where the windows stand that equal a neighbour in the sorted order."""
-        same = lambda one, i: F.coalesce(F.get(ordered, i)["of"] == one["of"], F.lit(False))
-        return F.filter(F.transform(ordered, lambda one, i: F.when(same(one, i - 1) | same(one, i + 1), one["at"])), F.isnotnull)
-
-    def covered(hashes: Column) -> Column:
-        placed = F.transform(hashes, lambda _, i: F.struct(F.struct(words[i].alias("a"), words[i + 1].alias("b"), words[i + 2].alias("c")).alias("of"), i.alias("at")))
+    A window's place and part of its hash share one number, so that sorting the
+    numbers brings equal windows together. Only those with an equal neighbour are
+    then compared by their words.
+    """
+    bits = 30  # more words than a string can hold
+    windows = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    packed = F.transform(windows, lambda w, i: F.shiftleft(F.xxhash64(w, words[i + 1], words[i + 2]), bits).bitwiseOR(i.cast("long")))
+
+    def alike(ordered: Column, key: Callable[[Column], Column]) -> Column:
+        near = lambda one, i: F.coalesce(key(F.get(ordered, i)) == key(one), F.lit(False))
+        return F.filter(ordered, lambda one, i: near(one, i - 1) | near(one, i + 1))
+
+    def covered(candidates: Column) -> Column:
+        at = lambda x: x.bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+        read = F.transform(candidates, lambda x: let(at(x), lambda i: F.struct(F.struct(words[i].alias("a"), words[i + 1].alias("b"), words[i + 2].alias("c")).alias("of"), i.alias("at"))))
+        repeated = let(F.sort_array(read), lambda ordered: alike(ordered, lambda x: x["of"]))
         return F.aggregate(
-            F.sort_array(let(F.sort_array(placed), places)),
+            F.sort_array(F.transform(repeated, lambda x: x["at"])),
             F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),
-            lambda seen, at: F.struct(at.alias("last"), (seen["n"] + F.least(F.lit(3), at - seen["last"])).alias("n")),
+            lambda seen, i: F.struct(i.alias("last"), (seen["n"] + F.least(F.lit(3), i - seen["last"])).alias("n")),
             lambda seen: seen["n"],
         )
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda w, i: F.xxhash64(w, words[i + 1], words[i + 2]))
-    # Most texts repeat no window: different hashes prove that, and nothing needs to be sorted.
-    return let(windows, lambda hashes: F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(covered(hashes)))
+    candidates = let(F.sort_array(packed), lambda ordered: alike(ordered, lambda x: F.shiftright(x, bits)))
+    return let(candidates, lambda c: F.when(F.size(c) == 0, 0).otherwise(covered(c)))
 
 
 def add_measures(docs: DataFrame, text: str = "text") -> DataFrame:
