@@ -7,8 +7,8 @@ text) and ``embeddings`` (vec_id, embedding) as ``<name>.parquet``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sapor.llm import bpe, language, mixing, quality, simhash
-from sapor.session import work_root
+from sapor.llm import bpe, embeddings, language, mixing, quality, simhash, token_files, warc
+from sapor.session import new_work_dir, work_root
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of the text decoded from them."""
     return bpe.round_trip(_table(spark, tables_dir, "documents"), bpe.read_vocabulary())
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place, token count and checksum, read from compressed files of token ids."""
+    docs = _table(spark, tables_dir, "documents")
+    return token_files.file_round_trip(docs, bpe.read_vocabulary(), new_work_dir(spark, "token-ids"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the WARC record of each page says, read through the archives' index."""
+    return warc.archive_round_trip(_table(spark, tables_dir, "pages"), new_work_dir(spark, "warc"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates and the group that links join it to."""
+    return embeddings.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
