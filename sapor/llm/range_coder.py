@@ -150,7 +150,7 @@ def decode_block(block: bytes) -> np.ndarray:
         value[which] -= unit * start.astype(U)
         width[which] = unit * share.astype(U)
         empty = which[width[which] <= LOW]
-        value[empty] = value[empty] << U(32) | words[empty, at[empty]]
+        value[empty] = value[empty] << U(32) | words[empty, np.minimum(at[empty], words.shape[1] - 1)]
         at[empty] += 1
         width[empty] <<= U(32)
 
@@ -164,7 +164,8 @@ def decode_block(block: bytes) -> np.ndarray:
         take(every[:n], begin, starts[every[:n], choice + 1] - begin, CHOICE_BITS)
         now = np.where(choice == 2, two, one)
         rest = np.flatnonzero(choice == 0)
-        now[rest] = found = np.searchsorted(model.starts, fraction(rest, ID_BITS), side="right") - 1
+        found = np.searchsorted(model.starts, fraction(rest, ID_BITS), side="right") - 1
+        now[rest] = found = np.minimum(found, size - 1)  # beyond the last id only in a damaged block
         take(rest, model.starts[found], model.starts[found + 1] - model.starts[found], ID_BITS)
         ids[first[:n] + step] = now
         model.update(now, choice)
