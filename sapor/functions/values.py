@@ -73,7 +73,9 @@ def is_numeric_literal(literal) -> Column:
 
 def rounded_decimal(literal, scale: int = 4) -> Column:
     """The value rounded half away from zero to ``scale`` decimals, as ``decimal(38,18)``; null if not numeric or too large."""
-    return F.round(try_cast(numeric_text(literal), _WIDE), scale)
+    # Digits after the one that decides the rounding are cut off, so that nothing rounds before.
+    text = F.regexp_replace(numeric_text(literal), rf"^([+-]?[0-9]*\.[0-9]{{{scale + 1}}})[0-9]+$", "$1")
+    return F.round(try_cast(text, _WIDE), scale)
 
 
 def density_overflow(literal, limit: int = 10) -> Column:

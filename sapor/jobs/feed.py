@@ -224,7 +224,7 @@ def link_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def import_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole load: writes and publishes the new catalog version, returns one outcome per feed row."""
     res = _load(spark, tables_dir)
-    path = L.publish(res, new_work_dir(spark, "catalog"), "v00000001", with_outcomes=True)
+    path = L.publish(res, new_work_dir(spark, "catalog"), "v00000001", with_outcomes=True, pages=Tables(spark, tables_dir).feed_pages)
     return spark.read.parquet(f"{path}/outcomes").select(*L.OUTCOME_COLUMNS)
 
 

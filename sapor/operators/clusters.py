@@ -24,16 +24,18 @@ def star_edges(members: DataFrame, key_cols: list[str], id_col: str = "id") -> D
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex on an edge; component = smallest id in it."""
     from sapor.session import work_root
 
     work_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    ways = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("way")
+    both = edges.select(ways).select("way.*").distinct()
     both = both.checkpoint(eager=True)
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "id")
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         # Propagate: each vertex takes the smallest label among itself and its neighbours.
         nbr = both.join(labels.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.min("label").alias("nl"))
         step = labels.join(nbr.withColumnRenamed("src", "id"), "id", "left").select(
@@ -46,10 +48,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         jump = jump.checkpoint(eager=True)
         changed = jump.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jump
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.withColumnRenamed("label", "component")
 
 

@@ -168,7 +168,9 @@ def merge(
 
     rows = staged.join(smallest_link(update_links), "identifier", "left")
     if spec.ranked:
-        rows = rank_duplicates(rows, keys)
+        # As text, large ids with nulls among them keep their value on the way through pandas.
+        rows = rank_duplicates(rows.withColumn("link_id", F.col("link_id").cast("string")), keys)
+        rows = rows.withColumn("link_id", F.col("link_id").cast("bigint"))
     rows = rows.join(natural_key_index(master, keys).drop("matches"), list(keys), "left")
 
     outcome = F.when(F.col("link_id").isNotNull(), F.lit(UPDATED))

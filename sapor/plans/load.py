@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sapor.functions import json_pages as jp
 from sapor.functions.values import staged_density
 from sapor.operators import merge as M
 from sapor.operators import staging as S
@@ -309,7 +310,7 @@ class LoadResult:
             F.when(~F.col("accepted"), F.lit(SKIPPED))
             .when(F.col("_orphan").isNotNull(), F.lit(M.ORPHAN))
             .when(F.col("_listed").isNotNull(), F.lit(M.INVALID))
-            .otherwise(F.col("_merged"))
+            .otherwise(F.coalesce("_merged", F.lit(M.ORPHAN)))
         )
         return rows.select(
             F.lit(S.FLAVOR).alias("entity"),
@@ -441,17 +442,31 @@ def load_pages(pages: DataFrame, catalog: Catalog, on_bad: str = "quarantine", *
     return load(flavors, vendors, catalog, **kwargs)
 
 
-def publish(result: LoadResult, root: str, version: str, with_outcomes: bool = False) -> str:
+def quarantine_pages(pages: DataFrame) -> DataFrame:
+    """Pages that are malformed, empty or no array, with their status and whole body."""
+    status = jp.page_status(pages.select("page_path", "body")).where(F.col("status") != jp.OK).select("page_path", "status")
+    return pages.select("page_path", "download_id", "feed", "page_number", "landed_at", "body").join(status, "page_path")
+
+
+def publish(result: LoadResult, root: str, version: str, with_outcomes: bool = False, pages: DataFrame | None = None) -> str:
     """Writes the catalog after the load as ``version`` under ``root``; returns its folder.
 
     With ``with_outcomes`` the load's outcome rows and report are published in
     the same version (as ``outcomes`` and ``load_report``), so they appear
-    together with the catalog they describe or not at all.
+    together with the catalog they describe or not at all. So are the orphan and
+    invalid rows with their reasons (``quarantined_rows``) and, given the landed
+    ``pages``, those that couldn't be loaded (``quarantined_pages``).
     """
     extras = None
     if with_outcomes:
         outcomes = result.outcomes.checkpoint(eager=True)
-        extras = {"outcomes": outcomes, "load_report": load_report(outcomes, result.staging)}
+        extras = {
+            "outcomes": outcomes,
+            "load_report": load_report(outcomes, result.staging),
+            "quarantined_rows": S.quarantine_rows(result.staging),
+        }
+        if pages is not None:
+            extras["quarantined_pages"] = quarantine_pages(pages)
     return write_catalog(result.catalog, root, version, extras=extras)
 
 

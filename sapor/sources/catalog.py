@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sapor.sources import once
+
 VENDOR_TABLE = "catalog_vendor"
 FLAVOR_TABLE = "catalog_flavor"
 VENDOR_XWALK = "vendor_identifier"
 FLAVOR_XWALK = "flavor_identifier"
 TABLES = (VENDOR_TABLE, FLAVOR_TABLE, VENDOR_XWALK, FLAVOR_XWALK)
 COMPLETE = "_complete"
-# Spark writes _SUCCESS when the marker's write job commits; the folder alone may be a failed attempt.
-COMMITTED = f"{COMPLETE}/_SUCCESS"
 
 VENDOR_SCHEMA = T.StructType(
     [
@@ -98,25 +98,10 @@ def catalog_from_folder(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(*[conform(spark.read.parquet(f"{base}/{t}.parquet"), SCHEMAS[t]) for t in TABLES])
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark._jsparkSession.sessionState().newHadoopConf()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def list_versions(spark: SparkSession, root: str) -> list[str]:
     """Complete version folders under ``root``, oldest first (names sort by version)."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
-    return [n for n in names if _exists(spark, f"{root.rstrip('/')}/{n}/{COMMITTED}")]
+    root = root.rstrip("/")
+    return [n for n in once.children(spark, root) if once.committed_marker(spark, f"{root}/{n}", COMPLETE)]
 
 
 def version_path(root: str, version: str) -> str:
@@ -133,7 +118,7 @@ def write_catalog(catalog: Catalog, root: str, version: str, extras: dict[str, D
     """
     spark = catalog.vendor.sparkSession
     vpath = version_path(root, version)
-    if _exists(spark, f"{vpath}/{COMMITTED}"):
+    if once.committed_marker(spark, vpath, COMPLETE):
         return attempt_path(spark, root, version)
     attempt = uuid.uuid4().hex
     apath = f"{vpath}/{attempt}"
@@ -143,19 +128,19 @@ def write_catalog(catalog: Catalog, root: str, version: str, extras: dict[str, D
         df.write.mode("errorifexists").parquet(f"{apath}/{name}")
     counts = [(attempt, t, spark.read.parquet(f"{apath}/{t}").count()) for t in TABLES]
     marker = spark.createDataFrame(counts, "attempt string, table string, rows long").coalesce(1)
-    marker.write.mode("errorifexists").parquet(f"{vpath}/{COMPLETE}")
-    return apath
+    marker.write.mode("errorifexists").parquet(f"{vpath}/{COMPLETE}-{attempt}")
+    return attempt_path(spark, root, version)
 
 
 def attempt_path(spark: SparkSession, root: str, version: str) -> str:
     vpath = version_path(root, version)
-    attempt = spark.read.parquet(f"{vpath}/{COMPLETE}").select("attempt").first()["attempt"]
+    attempt = spark.read.parquet(once.committed_marker(spark, vpath, COMPLETE)).select("attempt").first()["attempt"]
     return f"{vpath}/{attempt}"
 
 
 def read_version(spark: SparkSession, root: str, version: str) -> Catalog:
     vpath = version_path(root, version)
-    if not _exists(spark, f"{vpath}/{COMMITTED}"):
+    if not once.committed_marker(spark, vpath, COMPLETE):
         raise FileNotFoundError(f"catalog version {vpath} is not complete")
     apath = attempt_path(spark, root, version)
     return Catalog(*[spark.read.parquet(f"{apath}/{t}") for t in TABLES])

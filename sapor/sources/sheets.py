@@ -15,7 +15,8 @@ from sapor.operators.scan import ordered_scan
 
 # A cell: a quoted run with doubled quotes inside, or anything up to the next separator.
 # The look-behind anchors every cell at the line start or right after a separator.
-_CELL = '(?<=^|{sep})("(?:[^"]|"")*"|[^{sep}]*)'
+# Possessive runs need no stack, so a cell may be of any length.
+_CELL = '(?<=^|{sep})("[^"]*+(?:""[^"]*+)*+"|[^{sep}]*+)'
 _RULE = r"^[ :|-]*-[ :|-]*$"
 
 # Reference SQL (DuckDB) for read_scrape_logs.

@@ -152,3 +152,10 @@ def test_directory_check_statuses(spark):
     vendors = spark.createDataFrame([(3, "Acme", "a", "AC"), (2, "Acme", "a", "ZZ")], "id bigint, name string, slug string, code string")
     got = rows(SH.vendor_directory_check(SH.directory_rows(cells), vendors), "line_no", "status", "master_id")
     assert got == [(9, "match", 3), (10, "code_differs", 2), (11, "missing", None)]
+
+
+def test_quoted_cells_may_be_very_long(spark):
+    cell = 'a""b,' * 200_000
+    lines = [("sheets/x/skus.csv", 1, "name,note"), ("sheets/x/skus.csv", 2, f'Cake,"{cell}"')]
+    got = SS.read_delimited_sheets(spark.createDataFrame(lines, "path string, line_no int, line string"))
+    assert max(len(v) for r in got.collect() for v in r if isinstance(v, str)) >= 800_000
