@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from sapor.llm.worker import shared
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+#: Rows that are coded and returned at a time.
+ROWS = 500
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -82,7 +84,7 @@ class Encoder:
     #: Words of up to so many bytes are merged side by side; longer ones go through the transducer alone.
     SHORT = (8, 16, 32, 64)
 
-    def __init__(self, vocabulary: str, memo_entries: int = 300_000):
+    def __init__(self, vocabulary: str, memo_entries: int = 120_000):
         spec = json.loads(vocabulary)
         model, added = spec["model"], spec["added_tokens"]
         kinds = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
@@ -260,7 +262,7 @@ class Encoder:
             part, at = text[at:end], end
             yield self.runs.findall(part) if self.odd_space.search(part) else part.split()
 
-    def encode(self, texts: Iterable[str | None], size: int = 1 << 22) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None], size: int = 1 << 21) -> Iterator[bytes]:
         """The ids of each text (null: none), with about ``size`` characters split into runs at a time."""
         held: list[list[str]] = []  # runs, and None at the end of each text
         done: list[bytes] = []
@@ -328,7 +330,8 @@ def encoder(vocabulary: str):
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         e = shared(("encoder", vocabulary), lambda: Encoder(vocabulary))
         for batch in texts:
-            yield pd.Series([*e.encode(batch)], dtype=object)
+            for at in range(0, len(batch), ROWS):
+                yield pd.Series([*e.encode(batch[at : at + ROWS])], dtype=object)
 
     return encode
 
@@ -340,7 +343,8 @@ def decoder(vocabulary: str):
     def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         d = shared(("decoder", vocabulary), lambda: Decoder(vocabulary))
         for batch in ids:
-            yield pd.Series([d.decode(i or b"") for i in batch], dtype=object)
+            for at in range(0, len(batch), ROWS):
+                yield pd.Series([d.decode(i or b"") for i in batch[at : at + ROWS]], dtype=object)
 
     return decode
 
