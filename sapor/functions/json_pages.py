@@ -50,21 +50,85 @@ def make_decoder() -> json.JSONDecoder:
     return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 
 
-def _render(value) -> str:
-    """Compact JSON text of a decoded value, numbers as written."""
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, dict):
-        return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _render(v) for k, v in value.items()) + "}"
-    return "[" + ",".join(_render(v) for v in value) + "]"
+def _skip_space(s: str, i: int) -> int:
+    return _WS.match(s, i).end()
+
+
+def _skip_key(s: str, i: int, decoder: json.JSONDecoder) -> tuple[str, int]:
+    """The member name at ``i`` and where its value starts."""
+    if s[i : i + 1] != '"':
+        raise ValueError("expected a member name")
+    key, i = decoder.raw_decode(s, i)
+    i = _skip_space(s, i)
+    if s[i : i + 1] != ":":
+        raise ValueError("expected :")
+    return key, _skip_space(s, i + 1)
+
+
+def _end_of_value(s: str, i: int, decoder: json.JSONDecoder) -> int:
+    """Where the JSON value at ``i`` ends, however deeply it nests; raises ValueError if it is malformed."""
+    closers = []
+    while True:
+        if s[i : i + 1] in ("[", "{"):
+            closers.append("]" if s[i] == "[" else "}")
+            i = _skip_space(s, i + 1)
+            if s[i : i + 1] != closers[-1]:
+                if closers[-1] == "}":
+                    _, i = _skip_key(s, i, decoder)
+                continue
+        else:
+            _, i = decoder.raw_decode(s, i)
+        # A value is complete, or an empty array or object is about to close.
+        while closers:
+            i = _skip_space(s, i)
+            if s[i : i + 1] == closers[-1]:
+                closers.pop()
+                i += 1
+            elif s[i : i + 1] == ",":
+                i = _skip_space(s, i + 1)
+                if closers[-1] == "}":
+                    _, i = _skip_key(s, i, decoder)
+                break
+            else:
+                raise ValueError("expected , or a closing bracket")
+        else:
+            return i
+
+
+def _members(text: str, decoder: json.JSONDecoder) -> dict[str, str]:
+    """The source text of each member of a well-formed JSON object; the last of repeated names counts."""
+    found = {}
+    i = _skip_space(text, 1)
+    while text[i] != "}":
+        key, start = _skip_key(text, i, decoder)
+        end = _end_of_value(text, start, decoder)
+        found[key] = text[start:end]
+        i = _skip_space(text, end)
+        if text[i] == ",":
+            i = _skip_space(text, i + 1)
+    return found
+
+
+def _decode_outer(text: str, decoder: json.JSONDecoder, levels: int = 2):
+    """A well-formed value that may nest too deeply to decode: only its ``levels`` outer objects are then told apart.
+
+    What lies deeper stands as an empty list; fields holding arrays or objects are given by their source text.
+    """
+    try:
+        return decoder.raw_decode(text)[0]
+    except RecursionError:
+        if text[0] != "{" or levels == 0:
+            return []
+        return {key: _decode_outer(member, decoder, levels - 1) for key, member in _members(text, decoder).items()}
+
+
+def _decode(s: str, i: int, decoder: json.JSONDecoder):
+    """The JSON value at ``i`` and where it ends."""
+    try:
+        return decoder.raw_decode(s, i)
+    except RecursionError:
+        end = _end_of_value(s, i, decoder)
+        return _decode_outer(s[i:end], decoder), end
 
 
 def _clean(text: str | None) -> str | None:
@@ -79,17 +143,15 @@ def _clean(text: str | None) -> str | None:
 
 
 def as_text(value) -> str | None:
-    if value is None:
-        return None
-    if isinstance(value, str):
-        return _clean(str(value))
-    return _clean(_render(value))
+    """A string's characters; any other scalar as its JSON literal."""
+    return _clean(str(value)) if isinstance(value, str) else as_literal(value)
 
 
 def as_literal(value) -> str | None:
+    """The JSON literal of a decoded scalar, numbers as written."""
     if value is None:
         return None
-    return _clean(_render(value))
+    return str(value) if isinstance(value, _Number) else _clean(json.dumps(value, ensure_ascii=False))
 
 
 def scan_page(body: str | None, decoder: json.JSONDecoder | None = None):
@@ -112,7 +174,7 @@ def scan_page(body: str | None, decoder: json.JSONDecoder | None = None):
                 i += 1
             else:
                 while True:
-                    value, end = dec.raw_decode(s, i)
+                    value, end = _decode(s, i, dec)
                     items.append((value, s[i:end]))
                     i = _WS.match(s, end).end()
                     if i < n and s[i] == ",":
@@ -125,11 +187,11 @@ def scan_page(body: str | None, decoder: json.JSONDecoder | None = None):
             if _WS.match(s, i).end() != n:
                 raise ValueError("extra data")
             return OK, len(items), items
-        _, end = dec.raw_decode(s, i)
+        _, end = _decode(s, i, dec)
         if _WS.match(s, end).end() != n:
             raise ValueError("extra data")
         return NOT_ARRAY, None, []
-    except (ValueError, RecursionError):
+    except ValueError:
         return MALFORMED, None, []
 
 
@@ -142,7 +204,8 @@ class Field:
     mode: str = TEXT
 
 
-def _extract(record: dict, field: Field):
+def _extract(record: dict, raw: str, field: Field, decoder: json.JSONDecoder):
+    """One field of a record, whose source text is ``raw``."""
     parts = field.path.split(".")
     node = record
     for key in parts[:-1]:
@@ -153,6 +216,12 @@ def _extract(record: dict, field: Field):
     if field.mode == PRESENT:
         return last in node
     value = node.get(last)
+    escaped = field.mode == LITERAL and isinstance(value, str) and "\\" in raw
+    if escaped or isinstance(value, (dict, list)):
+        # Decoding loses how these were written.
+        for key in parts:
+            raw = _members(raw, decoder)[key]
+        return raw
     return as_literal(value) if field.mode == LITERAL else as_text(value)
 
 
@@ -225,7 +294,7 @@ def page_records(
                     if keep_raw:
                         raws.append(_clean(raw))
                     for k, f in enumerate(fields):
-                        values[k].append(_extract(value, f))
+                        values[k].append(_extract(value, raw, f, dec))
             take = pa.array(src, pa.int64())
             cols = [batch.column(c).take(take) for c in keep]
             cols.append(pa.array(positions, pa.int32()))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sapor.functions import json_pages as jp
 from sapor.functions.values import integer_literal
+from sapor.session import work_root
 
 FLAVORS = "flavors"
 VENDORS = "vendors"
@@ -132,7 +133,9 @@ def screen_pages(pages: DataFrame) -> DataFrame:
     malformed or empty page. The stop point is one aggregate row per run, joined
     back, so no run's pages are gathered into one task.
     """
-    status = jp.page_status(pages.select("page_path", "download_id", "feed", "body"))
+    work_root(pages.sparkSession)
+    # Both sides of the join below read these small rows, so each page is scanned once.
+    status = jp.page_status(pages.select("page_path", "download_id", "feed", "body")).checkpoint(eager=True)
     stops = (
         status.where(F.col("status").isin(jp.MALFORMED, jp.EMPTY))
         .groupBy("download_id")

@@ -38,6 +38,24 @@ def test_literals_are_kept_as_written():
     assert jp.as_text(rec["d"]) == "1e5"
 
 
+def test_arrays_objects_and_escapes_are_kept_as_written(spark):
+    body = r'[{"density": [1, 2], "confirmed": "n\/a", "rejected": { "x" : 1.0 }, "mix_sid": "n\/a", "density": [1,  2]}]'
+    df = pages_df(spark, [page("p/atf1.json", None, raw=body)])
+    assert rows(P.read_json_pages(df), "mix_sid", "density", "confirmed", "rejected") == [
+        ("n/a", "[1,  2]", r'"n\/a"', '{ "x" : 1.0 }')
+    ]
+
+
+def test_deeply_nested_pages_load(spark):
+    deep = "[" * 200_000 + "]" * 200_000
+    body = '[{"mix_sid": "a", "vendor": {"mix_sid": "v", "x": %s}, "density": %s}, {"mix_sid": "b"}]' % (deep, deep)
+    df = pages_df(spark, [page("p/atf1.json", None, raw=body), page("p/atf2.json", None, raw=body[:-9]), page("p/atf3.json", None, raw='{"a": %s}' % deep)])
+    assert rows(P.read_json_pages(df), "mix_sid", "vendor_mix_sid", "density") == [("a", "v", deep), ("b", None, None)]
+    assert rows(P.screen_pages(df), "page_path", "status") == [
+        ("p/atf1.json", "ok"), ("p/atf2.json", "malformed"), ("p/atf3.json", "not_array")
+    ]
+
+
 def test_records_positions_and_fields(spark):
     body = json.dumps([{"mix_sid": "a", "density": 1.5, "vendor": {"mix_sid": 7}}, 5, {"mix_sid": None, "vendor": None}])
     body = body.replace("1.5", "1.5000")
