@@ -159,41 +159,49 @@ def find_new_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _merged_vendors(spark: SparkSession, tables_dir: str) -> M.MergeResult:
+    return L.merge_vendors(_staging(spark, tables_dir), catalog_from_folder(spark, tables_dir).conformed())
+
+
+def _resolved_flavors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid staged flavors whose vendor is in the merged vendor master; no flavor merge runs."""
+    staging = _staging(spark, tables_dir)
+    vendors = L.merge_vendors(staging, catalog_from_folder(spark, tables_dir).conformed())
+    return L.resolve_flavors(staging, vendors).where(F.col("vendor_id").isNotNull())
+
+
 def merge_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _load(spark, tables_dir)
-    return res.vendors.decisions.select("identifier", "outcome", "master_id")
+    return _merged_vendors(spark, tables_dir).decisions.select("identifier", "outcome", "master_id")
 
 
 def update_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _load(spark, tables_dir).vendors.updated_master.select("id", "name", "slug", "code", "changed")
+    return _merged_vendors(spark, tables_dir).updated_master.select("id", "name", "slug", "code", "changed")
 
 
 def insert_new(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _load(spark, tables_dir)
+    vendors = _merged_vendors(spark, tables_dir)
     ids = (
-        res.vendors.decisions.where(F.col("outcome") == M.INSERTED)
+        vendors.decisions.where(F.col("outcome") == M.INSERTED)
         .groupBy(F.col("master_id").alias("id"))
         .agg(F.array_sort(F.collect_list("identifier")).alias("identifiers"))
     )
-    return res.vendors.new_rows.join(ids, "id").select("id", "name", "slug", "code", "identifiers")
+    return vendors.new_rows.join(ids, "id").select("id", "name", "slug", "code", "identifiers")
 
 
 def resolve_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _load(spark, tables_dir)
-    return res.resolved.where(F.col("vendor_id").isNotNull()).select("page_path", "position", "identifier", "vendor_id")
+    return _resolved_flavors(spark, tables_dir).select("page_path", "position", "identifier", "vendor_id")
 
 
 def exclude_linked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _load(spark, tables_dir)
     cat = catalog_from_folder(spark, tables_dir)
-    resolved = res.resolved.where(F.col("vendor_id").isNotNull())
-    return M.exclude_linked(resolved, cat.flavor_identifier, SUPPLIER).select("page_path", "position", "identifier", "vendor_id")
+    return M.exclude_linked(_resolved_flavors(spark, tables_dir), cat.flavor_identifier, SUPPLIER).select(
+        "page_path", "position", "identifier", "vendor_id"
+    )
 
 
 def rank_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    res = _load(spark, tables_dir)
-    resolved = res.resolved.where(F.col("vendor_id").isNotNull())
-    return M.rank_duplicates(resolved, M.FLAVOR_SPEC.natural_key).select(
+    rows = _resolved_flavors(spark, tables_dir).select("page_path", "position", "identifier", "vendor_id", "name")
+    return M.rank_duplicates(rows, M.FLAVOR_SPEC.natural_key).select(
         "page_path", "position", "identifier", "vendor_id", "name", F.col("rank").cast("int").alias("rank")
     )
 

@@ -93,7 +93,8 @@ def gravity_vs_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _category_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir).where(SS.file_name("path") == "use_rates.csv")
+    lines = _lines(spark, tables_dir).where(SS.file_name("path") == "use_rates.csv")
+    clean = SH.clean_sheet(SS.read_delimited_sheets(lines))
     return clean.groupBy("path", "line_no").agg(
         F.max(F.when(F.col("column") == "name", F.col("value"))).alias("name"),
         F.max(F.when(F.col("column") == "flavor_category", F.col("value"))).alias("label"),

@@ -24,8 +24,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sapor.operators.numbering import max_id, number_rows
-from sapor.operators.scan import ordered_scan
+from sapor.operators.numbering import max_id, number_rows, rank_rows
+from sapor.session import work_root
 
 UPDATED = "updated"
 LINKED = "linked"
@@ -108,10 +108,9 @@ def natural_key_index(master: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 def rank_duplicates(rows: DataFrame, keys: tuple[str, ...], order_by: str = "identifier") -> DataFrame:
     """``rank`` = 1, 2, ... within each natural key (nulls form one group), by ``order_by``.
 
-    An ordered scan over range partitions, so one very large key group (say, a
-    vendor's rows without a name) is spread over many tasks.
+    One very large key group (say, a vendor's rows without a name) is spread over many tasks.
     """
-    return ordered_scan(rows, list(keys), [order_by], rank_col="rank")
+    return rank_rows(rows, list(keys), [order_by])
 
 
 def _key_null(keys: tuple[str, ...]) -> Column:
@@ -142,35 +141,20 @@ class MergeResult:
     crosswalk: DataFrame  # the crosswalk after the merge
     updated_master: DataFrame  # prior master rows with staged values applied, plus ``changed``
     new_rows: DataFrame  # inserted master rows, with the smallest identifier of their group
-    links: DataFrame  # added crosswalk rows
-    xwalk_id: str = "vendor_id"
-
-    def links_from(self, decisions: DataFrame, supplier_id: int) -> DataFrame:
-        """The crosswalk rows a set of decisions adds: one per linked or inserted identifier."""
-        return decisions.where(F.col("outcome").isin(LINKED, INSERTED)).select(
-            F.col("master_id").alias(self.xwalk_id), F.lit(supplier_id).cast("int").alias("data_supplier_id"), "identifier"
-        )
 
 
-def merge(
+def _decide(
     spec: EntitySpec,
     staged: DataFrame,
     master: DataFrame,
-    crosswalk: DataFrame,
-    supplier_id: int,
-    scope_updates: bool = True,
-    unique_keys: tuple[tuple[str, ...], ...] | None = None,
-) -> MergeResult:
-    """Merges ``staged`` rows (one per identifier) into ``master`` and ``crosswalk`` as of before the merge."""
+    update_links: DataFrame,
+    unique_keys: tuple[tuple[str, ...], ...],
+) -> DataFrame:
+    """Each staged row with its ``outcome`` and ``master_id``."""
     keys = spec.natural_key
-    scoped = scope_crosswalk(crosswalk, spec.xwalk_id, supplier_id)
-    update_links = scoped if scope_updates else crosswalk.select(F.col(spec.xwalk_id).alias("master_id"), "identifier")
-
     rows = staged.join(smallest_link(update_links), "identifier", "left")
     if spec.ranked:
-        # As text, large ids with nulls among them keep their value on the way through pandas.
-        rows = rank_duplicates(rows.withColumn("link_id", F.col("link_id").cast("string")), keys)
-        rows = rows.withColumn("link_id", F.col("link_id").cast("bigint"))
+        rows = rank_duplicates(rows, keys)
     rows = rows.join(natural_key_index(master, keys).drop("matches"), list(keys), "left")
 
     outcome = F.when(F.col("link_id").isNotNull(), F.lit(UPDATED))
@@ -183,8 +167,7 @@ def merge(
     )
     rows = rows.withColumn("outcome", outcome)
 
-    conflict_keys = spec.unique_keys if unique_keys is None else unique_keys
-    for uk in conflict_keys:
+    for uk in unique_keys:
         clash = skip_conflicts(rows.where(F.col("outcome") == INSERTED), master, uk).select(
             "identifier", F.lit(True).alias("_clash")
         )
@@ -194,20 +177,11 @@ def merge(
             .drop("_clash")
         )
 
-    # New master rows: one per natural key among inserted rows, numbered in order of their smallest identifier.
-    carried = [c for c in spec.insert_columns if c not in keys]
-    groups = (
-        rows.where(F.col("outcome") == INSERTED)
-        .groupBy(*keys)
-        .agg(F.min(F.struct("identifier", *carried)).alias("first"))
-        .select(*keys, F.col("first.identifier").alias("first_identifier"), *[F.col(f"first.{c}").alias(c) for c in carried])
-    )
-    start = max_id(master) + 1
-    groups = number_rows(groups, ["first_identifier"], start=start, name="id")
-    new_rows = groups.select("id", *spec.insert_columns, "first_identifier")
-
+    # One new id per natural key among inserted rows, numbered in order of their smallest identifier.
+    groups = rows.where(F.col("outcome") == INSERTED).groupBy(*keys).agg(F.min("identifier").alias("first_identifier"))
+    groups = number_rows(groups, ["first_identifier"], start=max_id(master) + 1, name="new_id")
     decided = rows.join(
-        groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col("id").alias("new_id")),
+        groups.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "new_id"),
         [F.col(k) == F.col(f"_g_{k}") for k in keys] + [F.col("outcome") == INSERTED],
         "left",
     ).drop(*[f"_g_{k}" for k in keys])
@@ -216,7 +190,36 @@ def merge(
         .when(F.col("outcome") == LINKED, F.col("nat_id"))
         .when(F.col("outcome") == INSERTED, F.col("new_id"))
     )
-    decisions = decided.withColumn("master_id", master_id.cast("bigint")).drop("link_id", "nat_id", "new_id")
+    return decided.withColumn("master_id", master_id.cast("bigint")).drop("link_id", "nat_id", "new_id")
+
+
+def merge(
+    spec: EntitySpec,
+    staged: DataFrame,
+    master: DataFrame,
+    crosswalk: DataFrame,
+    supplier_id: int,
+    scope_updates: bool = True,
+    unique_keys: tuple[tuple[str, ...], ...] | None = None,
+) -> MergeResult:
+    """Merges ``staged`` rows (one per identifier) into ``master`` and ``crosswalk`` as of before the merge.
+
+    The decisions are checkpointed, and every output is built from them, so the matching runs once.
+    """
+    work_root(master.sparkSession)
+    if scope_updates:
+        update_links = scope_crosswalk(crosswalk, spec.xwalk_id, supplier_id)
+    else:
+        update_links = crosswalk.select(F.col(spec.xwalk_id).alias("master_id"), "identifier")
+    unique_keys = spec.unique_keys if unique_keys is None else unique_keys
+    decisions = _decide(spec, staged, master, update_links, unique_keys).checkpoint(eager=True)
+
+    new_rows = (
+        decisions.where(F.col("outcome") == INSERTED)
+        .groupBy(F.col("master_id").alias("id"))
+        .agg(F.min(F.struct("identifier", *spec.insert_columns)).alias("first"))
+        .select("id", *[F.col(f"first.{c}").alias(c) for c in spec.insert_columns], F.col("first.identifier").alias("first_identifier"))
+    )
 
     # Updates: every master row linked to an updated identifier takes the values of its smallest such identifier.
     upd = decisions.where(F.col("outcome") == UPDATED).select("identifier", *spec.update_columns)
@@ -228,23 +231,22 @@ def merge(
     m = master.alias("m")
     joined = m.join(winners, F.col("m.id") == F.col("master_id"), "left")
     cols = []
-    changed = None
+    changed = F.lit(False)
     for c in spec.master_columns:
         if c in spec.update_columns:
             new = F.when(F.col("w").isNotNull(), F.col(f"w.{c}")).otherwise(F.col(f"m.{c}"))
-            diff = ~F.col(f"m.{c}").eqNullSafe(new)
-            changed = diff if changed is None else changed | diff
+            changed = changed | ~F.col(f"m.{c}").eqNullSafe(new)
             cols.append(new.alias(c))
         else:
             cols.append(F.col(f"m.{c}").alias(c))
-    updated_master = joined.select(*cols, F.coalesce(changed, F.lit(False)).alias("changed"))
+    updated_master = joined.select(*cols, changed.alias("changed"))
 
     master_after = updated_master.drop("changed").unionByName(new_rows.select(*spec.master_columns))
     links = decisions.where(F.col("outcome").isin(LINKED, INSERTED)).select(
         F.col("master_id").alias(spec.xwalk_id), F.lit(supplier_id).cast("int").alias("data_supplier_id"), "identifier"
     )
     crosswalk_after = crosswalk.select(spec.xwalk_id, "data_supplier_id", "identifier").unionByName(links)
-    return MergeResult(decisions, master_after, crosswalk_after, updated_master, new_rows, links, spec.xwalk_id)
+    return MergeResult(decisions, master_after, crosswalk_after, updated_master, new_rows)
 
 
 def resolve_foreign_key(staged_flavors: DataFrame, vendor_xwalk_after: DataFrame, supplier_id: int) -> DataFrame:

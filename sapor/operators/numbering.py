@@ -45,6 +45,21 @@ def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 1, nam
     )
 
 
+def rank_rows(df: DataFrame, keys: list[str], order_by: list[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = 1, 2, ... within each group of equal ``keys`` (nulls form one group), in ``order_by`` order.
+
+    A window would gather each group in one task. Here all rows are numbered in
+    order of keys, and each group's smallest number is subtracted.
+    """
+    numbered = number_rows(df, [*keys, *order_by], name="_row", partitions=partitions)
+    first = numbered.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(F.min("_row").alias("_first"))
+    return (
+        numbered.join(first, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+        .withColumn(name, F.col("_row") - F.col("_first") + 1)
+        .drop("_row", "_first", *[f"_k_{k}" for k in keys])
+    )
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """Largest value of ``col`` (0 for an empty table): one scalar aggregate."""
     row = df.agg(F.max(col).alias("m")).first()

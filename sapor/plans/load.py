@@ -24,6 +24,7 @@ from sapor.functions import json_pages as jp
 from sapor.functions.values import staged_density
 from sapor.operators import merge as M
 from sapor.operators import staging as S
+from sapor.session import work_root
 from sapor.sources import pages as P
 from sapor.sources.catalog import Catalog, write_catalog
 
@@ -326,31 +327,27 @@ class LoadResult:
         return self.flavor_outcomes.unionByName(self.vendor_outcomes)
 
 
-def read_feed(pages: DataFrame, materialize: bool = True, keep_raw: bool = False) -> tuple[DataFrame, DataFrame]:
+def read_feed(pages: DataFrame, keep_raw: bool = False) -> tuple[DataFrame, DataFrame]:
     """Flavor and vendor records of the landed pages, checkpointed once so the scan runs once per load."""
-    flavors = P.flavor_records(pages, keep_raw=keep_raw)
-    vendors = P.vendor_records(pages, keep_raw=keep_raw)
-    if materialize:
-        from sapor.session import work_root
-
-        work_root(pages.sparkSession)
-        flavors = flavors.checkpoint(eager=True)
-        vendors = vendors.checkpoint(eager=True)
+    work_root(pages.sparkSession)
+    flavors = P.flavor_records(pages, keep_raw=keep_raw).checkpoint(eager=True)
+    vendors = P.vendor_records(pages, keep_raw=keep_raw).checkpoint(eager=True)
     return flavors, vendors
 
 
 def merge_vendors(
-    staging: S.Staging, catalog: Catalog, supplier_id: int = FEED_SUPPLIER, scope_updates: bool = True, valid: DataFrame | None = None
+    staging: S.Staging, catalog: Catalog, supplier_id: int = FEED_SUPPLIER, scope_updates: bool = True
 ) -> M.MergeResult:
-    rows = staging.valid_vendors if valid is None else valid
+    """Merges the valid staged vendors; the flavor tables are not read."""
+    # Read by several steps of the merge: materialized once instead of derived again.
+    rows = staging.valid_vendors.checkpoint(eager=True)
     return M.merge(M.VENDOR_SPEC, rows, catalog.vendor, catalog.vendor_identifier, supplier_id, scope_updates)
 
 
-def resolve_flavors(
-    staging: S.Staging, vendor_merge: M.MergeResult, supplier_id: int = FEED_SUPPLIER, valid: DataFrame | None = None
-) -> DataFrame:
-    rows = staging.valid_flavors if valid is None else valid
-    return M.resolve_foreign_key(rows.withColumn("density", staged_density("density")), vendor_merge.crosswalk, supplier_id)
+def resolve_flavors(staging: S.Staging, vendor_merge: M.MergeResult, supplier_id: int = FEED_SUPPLIER) -> DataFrame:
+    """The valid staged flavors with the master id of their vendor, null where it has none."""
+    rows = staging.valid_flavors.withColumn("density", staged_density("density"))
+    return M.resolve_foreign_key(rows, vendor_merge.crosswalk, supplier_id)
 
 
 def merge_flavors(
@@ -393,7 +390,6 @@ def load(
     on_invalid: str = "quarantine",
     scope_updates: bool = True,
     unique_keys: tuple[tuple[str, ...], ...] = (),
-    materialize: bool = True,
 ) -> LoadResult:
     """Plans one load of the given records into ``catalog`` (nothing is written here)."""
     catalog = catalog.conformed()
@@ -404,19 +400,9 @@ def load(
             raise LoadRejected("the feed has orphan or invalid rows; nothing was written")
     elif on_invalid != "quarantine":
         raise ValueError(f"on_invalid must be 'quarantine' or 'fail', not {on_invalid!r}")
-    valid_v, valid_f = staging.valid_vendors, staging.valid_flavors
-    if materialize:
-        # Each is read by several later steps; materialize once instead of re-deriving them.
-        valid_v = valid_v.checkpoint(eager=True)
-        valid_f = valid_f.checkpoint(eager=True)
-    vendors = merge_vendors(staging, catalog, supplier_id, scope_updates, valid=valid_v)
-    if materialize:
-        vendors.decisions = vendors.decisions.checkpoint(eager=True)
-        vendors.crosswalk = catalog.vendor_identifier.unionByName(vendors.links_from(vendors.decisions, supplier_id))
-    resolved = resolve_flavors(staging, vendors, supplier_id, valid=valid_f)
+    vendors = merge_vendors(staging, catalog, supplier_id, scope_updates)
+    resolved = resolve_flavors(staging, vendors, supplier_id).checkpoint(eager=True)
     flavors, decisions = merge_flavors(resolved, catalog, supplier_id, scope_updates, unique_keys)
-    if materialize:
-        decisions = decisions.checkpoint(eager=True)
     after = Catalog(vendors.master, flavors.master, vendors.crosswalk, flavors.crosswalk)
     return LoadResult(staging, vendors, resolved, flavors, decisions, after)
 
@@ -438,7 +424,7 @@ def keep_pages(pages: DataFrame, on_bad: str = "quarantine") -> DataFrame:
 
 def load_pages(pages: DataFrame, catalog: Catalog, on_bad: str = "quarantine", **kwargs) -> LoadResult:
     """Plans a load straight from ``feed_pages`` rows, under a bad-page policy."""
-    flavors, vendors = read_feed(keep_pages(pages, on_bad), materialize=kwargs.pop("materialize", True))
+    flavors, vendors = read_feed(keep_pages(pages, on_bad))
     return load(flavors, vendors, catalog, **kwargs)
 
 

@@ -117,8 +117,6 @@ def sheets_to_catalog(staging: SheetStaging, catalog: Catalog, supplier_id: int
     valid_f = sf.join(bad_ids.where(F.col("entity") == S.FLAVOR).select("identifier"), "identifier", "left_anti")
 
     vendors = M.merge(M.VENDOR_SPEC, valid_v, catalog.vendor, catalog.vendor_identifier, supplier_id)
-    vendors.decisions = vendors.decisions.checkpoint(eager=True)
-    vendors.crosswalk = catalog.vendor_identifier.unionByName(vendors.links_from(vendors.decisions, supplier_id))
     resolved = M.resolve_foreign_key(valid_f.withColumn("density", staged_density("density")), vendors.crosswalk, supplier_id)
     flavors = M.merge(
         M.FLAVOR_SPEC,

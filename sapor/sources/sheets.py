@@ -8,16 +8,16 @@ and name lists and scrape logs. Nothing is typed here, so an SKU like
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sapor.operators.scan import ordered_scan
-
 # A cell: a quoted run with doubled quotes inside, or anything up to the next separator.
 # The look-behind anchors every cell at the line start or right after a separator.
 # Possessive runs need no stack, so a cell may be of any length.
 _CELL = '(?<=^|{sep})("[^"]*+(?:""[^"]*+)*+"|[^{sep}]*+)'
 _RULE = r"^[ :|-]*-[ :|-]*$"
+# Lines of one file that a task puts in order at a time; longer files are spread over several tasks.
+_CHUNK_LINES = 50_000
 
 # Reference SQL (DuckDB) for read_scrape_logs.
 READ_SCRAPE_LOGS_SQL = r"""
@@ -99,50 +99,49 @@ def _pipe_cells(line: Column) -> Column:
     return F.transform(F.split(body, r"\|", -1), lambda c: F.trim(c))
 
 
-def read_pipe_sheets(lines: DataFrame) -> DataFrame:
+def read_pipe_sheets(lines: DataFrame, chunk_lines: int = _CHUNK_LINES) -> DataFrame:
     """Every pipe table in ``.md`` files: header line, rule line, then rows up to the first line without a pipe.
 
-    Table membership is a running maximum per file over line numbers: the
-    latest rule line (preceded by a header) and the latest pipe-less line at or
-    before each line; a line is a row when the rule is the more recent of the two.
-    The running maxima come from an ordered scan, so a very long file is spread
-    over many tasks instead of one window partition.
+    A line is a row when the latest rule line (one right after a line with a pipe,
+    its header) is more recent than the latest line without a pipe. Both are running
+    maxima within chunks of a file; what the earlier chunks end with is joined to each.
     """
-    md = lines.where(F.col("path").endswith(".md")).select("path", "line_no", "line")
-    has_pipe = F.col("line").contains("|")
-    nxt = md.select("path", (F.col("line_no") - 1).alias("line_no"), F.col("line").rlike(_RULE).alias("next_is_rule"))
-    marked = md.join(nxt, ["path", "line_no"], "left").withColumn("has_pipe", has_pipe)
-    is_header = F.col("has_pipe") & F.coalesce(F.col("next_is_rule"), F.lit(False))
-    # The rule line of a table sits right after its header.
-    prev = marked.select("path", (F.col("line_no") + 1).alias("line_no"), is_header.alias("prev_is_header"))
-    marked = marked.join(prev, ["path", "line_no"], "left")
-    is_rule = F.coalesce(F.col("prev_is_header"), F.lit(False))
-    marks = marked.select(
-        "path",
-        "line_no",
-        "line",
-        "has_pipe",
-        F.when(is_rule, F.col("line_no")).alias("rule"),
-        F.when(~F.col("has_pipe") & ~is_rule, F.col("line_no")).alias("break"),
+    line_no, has_pipe = F.col("line_no"), F.col("line").contains("|")
+    home = F.floor(line_no / chunk_lines)
+    # A chunk's last line also goes to the next chunk, whose first line may be its rule.
+    md = lines.where(F.col("path").endswith(".md")).select(
+        "path", "line_no", "line", F.explode(F.array_distinct(F.array(home, F.floor((line_no + 1) / chunk_lines)))).alias("chunk")
     )
-    staged = ordered_scan(marks, ["path"], ["line_no"], max_cols=["rule", "break"]).select(
-        "path",
-        "line_no",
-        "line",
-        "has_pipe",
-        F.col("rule_run").cast("int").alias("rule_no"),
-        F.col("break_run").cast("int").alias("break_no"),
+    in_order = Window.partitionBy("path", "chunk").orderBy("line_no")
+    marks = (
+        md.withColumn("above", F.first("line").over(in_order.rangeBetween(-1, -1)))
+        .where(F.col("chunk") == home)
+        .withColumn("is_rule", F.coalesce(F.col("line").rlike(_RULE) & F.col("above").contains("|"), F.lit(False)))
+        .select(
+            "path",
+            "chunk",
+            "line_no",
+            "line",
+            F.when(F.col("is_rule"), F.struct("line_no", F.col("above").alias("header"))).alias("rule"),
+            F.when(~has_pipe & ~F.col("is_rule"), line_no).alias("stop"),
+        )
+    )
+    earlier = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        marks.groupBy("path", "chunk")
+        .agg(F.max("rule").alias("rule"), F.max("stop").alias("stop"))
+        .select("path", "chunk", F.max("rule").over(earlier).alias("old_rule"), F.max("stop").over(earlier).alias("old_stop"))
+    )
+    rows = (
+        marks.withColumn("rule", F.max("rule").over(in_order))
+        .withColumn("stop", F.max("stop").over(in_order))
+        .join(carried, ["path", "chunk"])
+        .withColumn("rule", F.coalesce("rule", "old_rule"))
+        .withColumn("stop", F.coalesce("stop", "old_stop", F.lit(-1)))
+        .where(has_pipe & (line_no > F.col("rule.line_no")) & (F.col("stop") < F.col("rule.line_no")))
     )
-    rows = staged.where(
-        F.col("has_pipe")
-        & F.col("rule_no").isNotNull()
-        & (F.col("line_no") > F.col("rule_no"))
-        & (F.col("break_no").isNull() | (F.col("break_no") < F.col("rule_no")))
-    ).select("path", "line_no", "rule_no", _pipe_cells(F.col("line")).alias("cells"))
-    headers = md.select("path", (F.col("line_no") + 1).alias("rule_no"), _pipe_cells(F.col("line")).alias("headers"))
     return (
-        rows.join(headers, ["path", "rule_no"])
-        .select("path", "line_no", F.posexplode("headers").alias("col", "header"), "cells")
+        rows.select("path", "line_no", F.posexplode(_pipe_cells(F.col("rule.header"))).alias("col", "header"), _pipe_cells(F.col("line")).alias("cells"))
         .select(
             "path",
             F.col("line_no").cast("int").alias("line_no"),

@@ -52,6 +52,14 @@ def test_pipe_tables(spark):
     ]
 
 
+def test_pipe_tables_do_not_depend_on_chunks(spark):
+    table = ["A | B", "--- | ---", "1 | 2", "3 | 4", "C | D", "|---|", "5 | 6", "end", "7 | 8"]
+    df = _lines(spark, "sheets/t.md", table * 3)
+    got = [rows(SS.read_pipe_sheets(df, chunk_lines=n), "line_no", "col", "header", "value") for n in (1, 2, 5, 1000)]
+    assert got[0] == got[1] == got[2] == got[3]
+    assert [r for r in got[0] if r[0] <= 9 and r[1] == 0] == [(3, 0, "A", "1"), (4, 0, "A", "3"), (5, 0, "A", "C"), (7, 0, "C", "5")]
+
+
 def test_scrape_logs(spark):
     # Made-up scrape log lines.
     df = _lines(spark, "sheets/v/scrape.log", ["Failed to fetch Cake Flavor PG", "Tart Honey\tPG", "Candied NF", "Plain", "  ", "Tart Honey PG"])
