@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from sapor.operators import merge as M
 from sapor.plans import load as L
 from sapor.plans import rerun as R
+from tests.conftest import rows
 from tests.feeds import catalog, flavor, page, pages_df, vendor
 
 
@@ -203,3 +205,20 @@ def test_bad_page_policies(spark):
     keep = {r["identifier"] for r in L.load_pages(pages, cat).flavor_outcomes.collect()}
     assert stop == {"f1"}
     assert keep == {"f1", "f3"}
+
+
+def test_inserts_that_break_a_unique_key(spark):
+    cat = catalog(spark, flavors=[(1, 7, "Held", "held", 1.0), (2, 7, "No slug", None, 1.0)])
+    candidates = spark.createDataFrame(
+        [
+            ("p", 0, "a", 7, "held"),  # the master has this key
+            ("p", 1, "b", 8, "held"),  # another vendor's
+            ("p", 2, "d", 7, "new"),  # a later candidate for the key of "c"
+            ("p", 3, "c", 7, "new"),
+            ("p", 4, "e", 7, "New"),  # slugs compare exactly
+            ("p", 5, "f", 7, None),
+            ("p", 6, "g", 7, None),
+        ],
+        "page_path string, position int, identifier string, vendor_id bigint, slug string",
+    )
+    assert rows(M.skip_conflicts(candidates, cat.flavor, ("vendor_id", "slug")), "identifier") == [("a",), ("d",)]

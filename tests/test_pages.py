@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sapor.functions import json_pages as jp
 from sapor.functions.values import density_overflow, staged_density, truthy
+from sapor.operators.feed_stats import repeated_feed_records
 from sapor.sources import pages as P
 from tests.conftest import rows
 from tests.feeds import page, pages_df
@@ -128,3 +129,13 @@ def test_vendor_ids_are_integers_only(spark):
     got = rows(P.read_vendor_pages(df).select("mix_sid", "id"))
     assert got == [("a", 5), ("b", None), ("c", None), ("d", None)]
     assert P.read_vendor_pages(df).where(F.col("landed_at").isNull()).count() == 0
+
+
+def test_repeated_records_and_their_versions(spark):
+    a, b = {"mix_sid": "a", "name": "Plum"}, {"mix_sid": "b", "density": 1.0}
+    df = pages_df(spark, [
+        page("p/atf1.json", [a, a, b, {"mix_sid": "once"}, {"name": "no id"}, {"name": "no id"}]),
+        page("p/atf2.json", [a, {"mix_sid": "b", "density": 1.5}]),
+    ])
+    got = rows(repeated_feed_records(P.read_json_pages(df)), "mix_sid", "copies", "pages", "versions", "differ")
+    assert got == [("a", 3, 2, 1, False), ("b", 2, 2, 2, True)]

@@ -60,6 +60,22 @@ def test_pipe_tables_do_not_depend_on_chunks(spark):
     assert [r for r in got[0] if r[0] <= 9 and r[1] == 0] == [(3, 0, "A", "1"), (4, 0, "A", "3"), (5, 0, "A", "C"), (7, 0, "C", "5")]
 
 
+def test_key_conflicts(spark):
+    df = _lines(
+        spark,
+        "sheets/v/skus.csv",
+        ["item,part,size", "Plum,P1,10", "Plum,P2,10", "Fig,P3,", "Fig,P3,", "Lime,P1,10", "plum,P9,10"],
+    ).unionByName(_lines(spark, "sheets/w/skus.csv", ["item,part,size", "Plum,P1,10"]))
+    clean = SH.clean_sheet(SS.read_delimited_sheets(df))
+    got = {(r["path"], r["key_value"]): (r["lines"], r["disagree"]) for r in SH.find_key_conflicts(clean).collect()}
+    assert got == {
+        ("sheets/v/skus.csv", "Plum"): (2, True),
+        ("sheets/v/skus.csv", "Fig"): (2, False),
+        ("sheets/v/skus.csv", "P1"): (2, True),
+        ("sheets/v/skus.csv", "P3"): (2, False),
+    }
+
+
 def test_scrape_logs(spark):
     # Made-up scrape log lines.
     df = _lines(spark, "sheets/v/scrape.log", ["Failed to fetch Cake Flavor PG", "Tart Honey\tPG", "Candied NF", "Plain", "  ", "Tart Honey PG"])
