@@ -95,6 +95,14 @@ def link_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE) -> Data
     return blocks.groupBy("places", "bytes", "_low", "_high").applyInPandas(compare, "src long, dst long")
 
 
+def group_fingerprints(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
+    """(fp, first) for distinct fingerprints of (fp, first): the smallest ``first`` that links reach; null ones don't count."""
+    components = connected_components(link_fingerprints(distinct.select("fp"), distance)).select(F.col("id").alias("fp"), "component")
+    grouped = distinct.join(components, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("smallest"))
+    return grouped.join(smallest, "component").select("fp", F.col("smallest").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of (doc_id, text).
 
@@ -102,21 +110,20 @@ def near_duplicates(docs: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     Rows with a null id take part; a component without any id has a null one.
     """
     marked = docs.select("doc_id", fingerprints("text").alias("fp")).checkpoint()
-    distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    components = connected_components(link_fingerprints(distinct.select("fp"), distance)).select(F.col("id").alias("fp"), "component")
-    grouped = distinct.join(components, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = grouped.join(smallest, "component").select("fp", "component_id")
-    return marked.join(found, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    found = group_fingerprints(marked.groupBy("fp").agg(F.min("doc_id").alias("first")), distance)
+    return marked.join(found, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def keep_first_of_each(docs: DataFrame) -> DataFrame:
-    """Documents without near-duplicates of a smaller doc_id; of rows with the same id one stays.
+    """One document of each group of near-duplicates: that of the smallest doc_id, or any if none has an id.
 
-    Documents with a null id stay if no document of their group has an id.
+    Rows are told apart by id and text, so a null or repeated id never decides for a row of another group.
     """
-    marked = near_duplicates(docs).select("doc_id", "component_id").checkpoint()
-    dropped = marked.where("doc_id <> component_id or (doc_id is null and component_id is not null)").select(F.col("doc_id").alias("_id")).distinct()
-    kept = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    repeated = marked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    # Ids come first in the order, null ones last. Rows with equal keys have equal texts, so they are in one group.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("long"), F.hash("text").alias("short"))
+    marked = docs.select(key.alias("key"), fingerprints("text").alias("fp")).checkpoint()
+    found = group_fingerprints(marked.groupBy("fp").agg(F.min("key").alias("first")))
+    dropped = marked.join(found, "fp").where(~F.col("key").eqNullSafe(F.col("first"))).select(F.col("key").alias("_dropped")).distinct()
+    kept = docs.withColumn("_key", key).join(dropped, F.col("_key").eqNullSafe(F.col("_dropped")), "left_anti")
+    repeated = marked.groupBy("key").count().where("count > 1")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates(["_key"])).drop("_key")

@@ -46,6 +46,14 @@ def test_near_duplicates_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_ids_do_not_decide_for_other_groups(spark):
+    copied, alone, other, third = (" ".join(f"{w}{i}" for i in range(300)) for w in "abcd")
+    rows = [(1, copied), (None, copied), (None, alone), (None, other), (None, other), (5, third), (5, copied), (5, "few words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_first_of_each(docs).collect()]
+    assert len(kept) == 5 and {*kept} == {(1, copied), (None, alone), (None, other), (5, third), (5, "few words")}
+
+
 def test_vectors_link_like_brute_force(spark, monkeypatch):
     random_ = np.random.default_rng(2)
     centres = random_.standard_normal((60, 16))
