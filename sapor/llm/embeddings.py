@@ -2,8 +2,9 @@
 
 Each tree splits the vectors again and again at the median of their projections
 on a random direction. Vectors near a split go to both sides, so that two close
-ones are seldom parted, and other trees split elsewhere. Vectors are compared
-with those in the same leaf, by exact cosine.
+ones are seldom parted, and other trees split elsewhere. How near follows from
+the least cosine too, so a group of near copies stays whole however large it is.
+Vectors are compared with those in the same leaf, by exact cosine.
 
 The trees are fitted on a sample of bounded size and index every vector. A leaf
 of any size is compared in blocks. A pair that shares several leaves counts in
@@ -29,6 +30,8 @@ LEAF_ROWS = 2000
 SAMPLE_ROWS = 20_000
 #: Distance from a split, in standard deviations of the projections, within which a vector goes to both sides.
 OVERLAP = 0.3
+#: The least such distance, in standard deviations of what a link at the least cosine spans along a random direction.
+LINK_OVERLAP = 0.5
 SEED = 7
 
 
@@ -48,19 +51,23 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors / np.abs(vectors).max(axis=1, keepdims=True), axis=1, keepdims=True) / np.abs(vectors).max(axis=1, keepdims=True)
 
 
-def grow(sample: np.ndarray, rows: float, leaf_rows: int = LEAF_ROWS, trees: int = TREES, seed: int = SEED) -> list[Node]:
-    """Trees for ``rows`` vectors like those in the sample. Leaves are numbered through all trees."""
+def grow(sample: np.ndarray, rows: float, cosine: float, leaf_rows: int = LEAF_ROWS, trees: int = TREES, seed: int = SEED) -> list[Node]:
+    """Trees for ``rows`` vectors like those in the sample, of which pairs of at least ``cosine`` are sought.
+
+    Leaves are numbered through all trees.
+    """
     random, leaves = np.random.default_rng(seed), iter(range(1 << 60))
+    least_margin = LINK_OVERLAP * np.sqrt(2 * (1 - cosine) / sample.shape[1])
 
     def split(part: np.ndarray, held: float) -> Node:
         if held > leaf_rows and len(part) > 1:
             direction = random.standard_normal(part.shape[1])
             direction /= np.linalg.norm(direction)
             along = part @ direction
-            at, margin = float(np.median(along)), OVERLAP * float(along.std())
+            at, margin = float(np.median(along)), max(OVERLAP * float(along.std()), float(least_margin))
             low, high = part[along <= at + margin], part[along > at - margin]
-            # Vectors that lie too close together to be told apart stay in one leaf.
-            if max(len(low), len(high)) < 0.9 * len(part):
+            # Vectors that lie too close together to be told apart stay in one leaf: both sides would hold as many pairs.
+            if len(low) ** 2 + len(high) ** 2 < len(part) ** 2:
                 share = held / len(part)
                 return Node(-1, direction, at, margin, (split(low, share * len(low)), split(high, share * len(high))))
         return Node(next(leaves))
@@ -105,7 +112,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     sizes = sample.map(len)
     if sizes.nunique() > 1:
         raise ValueError("embeddings must have the same number of components")
-    roots = grow(unit(np.stack(sample.to_list())), total)
+    roots = grow(unit(np.stack(sample.to_list())), total, cosine)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,6 +130,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         copies = rows["copies"].to_numpy()
         # Leaves before this one: a pair that shares any of them has been counted there.
         earlier = [[x for x in leaves if x < leaf] for leaves in rows["leaves"]]
+        if set(earlier[0]).intersection(*earlier[1:]):
+            return pd.DataFrame({"key": [], "links": [], "root": []}, dtype="int64")
         width = max(map(len, earlier))
         before = np.array([e + [-1 - i] * (width - len(e)) for i, e in enumerate(earlier)]).reshape(len(rows), width)
         links = np.zeros(len(rows), np.int64)

@@ -73,6 +73,16 @@ def test_vectors_link_like_brute_force(spark, monkeypatch):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    random_ = np.random.default_rng(3)
+    vectors = random_.standard_normal(64) + 0.25 * random_.standard_normal((20_000, 64))
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = [int((unit[at : at + 1000] @ unit.T >= 0.9).sum()) for at in range(0, len(unit), 1000)]
+    got = embeddings.near_duplicate_vectors(table).agg({"n_links": "sum"}).first()[0]
+    assert 0.99 * (sum(wanted) - len(unit)) <= got <= sum(wanted) - len(unit)
+
+
 def test_mix_meets_targets(spark):
     rnd = random.Random(4)
     rows = [(i, rnd.choice(["a", "b", "c", None]), rnd.randrange(0, 60)) for i in range(3000)] + [(9000 + i, "tiny", 10) for i in range(20)]
