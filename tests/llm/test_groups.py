@@ -114,6 +114,28 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_headers_and_licence_texts_are_recognised(spark):
+    """Files made up around real licence wording."""
+    text = lambda name: (licenses.TEXTS / f"{name}.txt").read_text("utf-8")
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+int main() {}"""
+    quoted = "# Copyright 2020 A. Person\n#\n" + "\n".join(f"# {line}" for line in text("BSD-2-Clause").splitlines()[2:]) + "\nimport os\n" * 50
+    files = {
+        "a.c": ("// SPDX-License-Identifier: MIT\nint a;", "MIT"), "b.c": ("/* SPDX-License-Identifier: (GPL-2.0-only OR Apache-2.0) */", "(GPL-2.0-only OR Apache-2.0)"),
+        "c.c": (gpl, "GPL-3.0"), "d.js": ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */", "MPL-2.0"), "e.py": (quoted, "BSD-2-Clause"),
+        **{f"{name}/LICENSE": (f"Copyright (c) 2021 Some Body\n\n{text(name)}", name) for name in ("MIT", "ISC", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0")},
+        "MIT/own/LICENSE": ("All rights reserved. This licence lets nobody do anything with the files.", None), "MIT/own/x.txt": ("plain", None),
+        "MIT/x.txt": ("plain", "MIT"), "MIT/sub/license_check.py": ("pass", "MIT"), "MIT/sub/x.txt": ("plain", "MIT"),
+    }
+    table = spark.createDataFrame([(i, path, words) for i, (path, (words, _)) in enumerate(files.items())], "doc_id long, path string, text string")
+    assert {r.path: r.licence for r in licenses.scan_licences(table).collect()} == {path: licence for path, (_, licence) in files.items()}
+
+
 def test_archives_refer_to_the_first_of_equal_pages(spark, tmp_path):
     long = "ü" * 80
     rows = [(3, "http://a.example/ü x", long), (1, None, long), (2, "http://b.example/", "short"), (5, "", "short"), (6, None, None), (8, "x\r\ny", "a\r\n\r\nb" * 40)]
