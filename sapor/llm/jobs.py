@@ -1,13 +1,13 @@
 """Corpus jobs over a folder of tables: ``(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role,
+quality, toxic), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role,
 text) and ``embeddings`` (vec_id, embedding) as ``<name>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sapor.llm import bpe, embeddings, language, mixing, quality, simhash, token_files, warc
+from sapor.llm import alignment, bpe, embeddings, language, mixing, quality, simhash, token_files, toxicity, warc
 from sapor.session import new_work_dir, work_root
 
 
@@ -56,3 +56,13 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vector's number of near-duplicates and the group that links join it to."""
     return embeddings.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return alignment.alignment_report(_table(spark, tables_dir, "documents"), alignment.read_tokenizers(), new_work_dir(spark, "alignment"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to be labelled toxic, and whether it was held out of the training."""
+    return toxicity.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
