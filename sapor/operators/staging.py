@@ -49,6 +49,14 @@ _VENDORS = f"""
   FROM ({_ELEMENTS}) WHERE feed = 'vendors' AND json_type(rec) = 'OBJECT'
 """
 
+# The two external ids that each record holds, as text.
+IDENTIFIER_PAIRS_SQL = f"""
+SELECT CASE feed WHEN 'flavors' THEN 'flavor' WHEN 'vendors' THEN 'vendor' END AS entity,
+       CASE WHEN json_type(rec, '$.id') IN ('BIGINT', 'UBIGINT') THEN json_extract_string(rec, '$.id') END AS api_id,
+       json_extract_string(rec, '$.mix_sid') AS mix_sid
+FROM ({_ELEMENTS}) WHERE json_type(rec) = 'OBJECT'
+"""
+
 
 def _truthy_sql(lit: str) -> str:
     return (

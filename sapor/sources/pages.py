@@ -174,6 +174,14 @@ def vendor_records(pages: DataFrame, keep_raw: bool = False) -> DataFrame:
     return recs.withColumn("id", integer_literal("id_literal"))
 
 
+def identifier_pairs(pages: DataFrame) -> DataFrame:
+    """(entity, api_id, mix_sid) of every record of both feeds: the API's number, as text, and the external id."""
+    fields = [jp.Field("id_literal", "id", jp.LITERAL), jp.Field("mix_sid", "mix_sid")]
+    records = jp.page_records(pages.select("feed", "body"), fields)
+    entity = F.when(F.col("feed") == FLAVORS, "flavor").when(F.col("feed") == VENDORS, "vendor")
+    return records.select(entity.alias("entity"), integer_literal("id_literal").cast("string").alias("api_id"), "mix_sid")
+
+
 def read_json_pages(pages: DataFrame) -> DataFrame:
     """One row per flavor record: page path, array position and the record's fields as text or JSON literals."""
     return flavor_records(pages, meta=()).select(*FLAVOR_COLUMNS)

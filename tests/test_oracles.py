@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from sapor.jobs import catalog, feed, sheets
-from sapor.operators import merge, quality, staging
+from sapor.operators import bridge, history, merge, quality, staging
 from sapor.operators import feed_stats
 from sapor.plans import load
 from sapor.sources import pages, sheets as sheet_sources
@@ -58,6 +58,7 @@ CASES = [
     ("outcome_by_download", feed.outcome_by_download, load.OUTCOME_BY_DOWNLOAD_SQL),
     ("quarantine_rows", feed.quarantine_rows, load.QUARANTINE_ROWS_SQL),
     ("catalog_diff", catalog.catalog_diff, load.CATALOG_DIFF_SQL),
+    ("bridge_identifiers", catalog.bridge_identifiers, bridge.BRIDGE_IDENTIFIERS_SQL),
 ]
 # Jobs that run a whole load are compared on sf0.01 and the odd tables only, to keep the suite short.
 WHOLE_LOAD = {
@@ -125,3 +126,16 @@ def test_flavor_record_fields_match_reference_sql(spark, data_root, folder):
     expected = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
     got = sorted((tuple(_norm(r[c]) for c in rel.columns) for r in feed.read_json_pages(spark, base).collect()), key=_key)
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_versions_match_reference_sql(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_pages AS SELECT * FROM read_parquet('{base}/feed_pages.parquet')")
+    rel = con.sql(history.FLAVOR_HISTORY_SQL)
+    expected = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    got = sorted((tuple(_norm(r[c]) for c in rel.columns) for r in catalog.flavor_history(spark, base).collect()), key=_key)
+    assert got == expected
