@@ -16,8 +16,10 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ PAIRS = 4_000_000
 #: Links that are counted at a time, and about so many are returned together.
 LINKS = 2_000_000
 #: Pieces whose alignment is remembered.
-KNOWN = 150_000
+KNOWN = 300_000
 #: Longer pieces aren't remembered.
 SHORT = 64
 
@@ -61,19 +63,6 @@ def token_ends(spans: list[tuple[int, int]], data: list[bytes]) -> list[int]:
     return ends
 
 
-def link(a_ends: list[int], b_ends: list[int]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """The pairs (place in a, place in b) of tokens that overlap, and where each group ends in both."""
-    links, groups, i, j = [], [], 0, 0
-    while i < len(a_ends) and j < len(b_ends):
-        links.append((i, j))
-        a, b = a_ends[i], b_ends[j]
-        i += a <= b
-        j += b <= a
-        if a == b:
-            groups.append((i, j))
-    return links, groups
-
-
 class Aligner:
     """Aligns texts. A text whose bytes either tokenizer doesn't give back has no tokens."""
 
@@ -99,29 +88,37 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(spelled)]
         if any(" " in p.replace("▁", " ").lstrip(" ") for p in spelled):
             raise ValueError("pieces with blanks inside are not supported")
+        self.a_said, self.b_said = ([*map(str, range(n))] for n in (len(self.a_bytes), self.b_size))
         self.pair_type = np.min_scalar_type(len(self.a_bytes) * self.b_size)
         self.cut = re.compile(r"(?<=\S)(?= .)", re.DOTALL)  # a last blank alone would be no text
         self.known: dict[str, tuple] = {}
 
     def _align(self, piece: str, a, b) -> tuple[int, int, int, str, bytes] | None:
-        data, ids = piece.encode(), a.ids
-        at = range(len(data) + 1)
-        if len(data) > len(piece):
-            at = [0, *np.cumsum([len(c.encode()) for c in piece]).tolist()]
-        own = [self.a_bytes[i] for i in ids]
-        a_ends = token_ends([(at[x], at[y]) for x, y in a.offsets], own)
-        tokens = [(p.id, p.begin + 1, p.end + 1) for p in b.pieces]  # the added blank comes first
-        other = [self.b_bytes[i] for i, _, _ in tokens]
-        b_ends = token_ends([(x, y) for _, x, y in tokens], other)
-        if b"".join(own) != data or b"".join(other) != data or a_ends[-1] != len(data) or b_ends[-1] != len(data):
+        """Two tokens are linked where they overlap; a group ends where a token of both does."""
+        data, a_ids, a_spans, found = piece.encode(), a.ids, a.offsets, [*b.pieces]
+        b_ids = [p.id for p in found]
+        if len(data) == len(piece):  # every character is a byte, so no tokens share one
+            a_ends, b_ends = [end for _, end in a_spans], [p.end + 1 for p in found]  # the added blank comes first
+        else:
+            at = [0, *accumulate(len(c.encode()) for c in piece)]
+            a_ends = token_ends([(at[x], at[y]) for x, y in a_spans], [self.a_bytes[i] for i in a_ids])
+            b_ends = token_ends([(p.begin + 1, p.end + 1) for p in found], [self.b_bytes[i] for i in b_ids])
+        size = len(data)
+        if a_ends[-1] != size or b_ends[-1] != size or b"".join([self.b_bytes[i] for i in b_ids]) != data or b"".join([self.a_bytes[i] for i in a_ids]) != data:
             return None
-        links, groups = link(a_ends, b_ends)
-        found, i, j = [], 0, 0
-        for x, y in groups:
-            found.append(f"{','.join(map(str, ids[i:x]))}|{','.join(str(t[0]) for t in tokens[j:y])}")
-            i, j = x, y
-        pairs = np.array([ids[i] * self.b_size + tokens[j][0] for i, j in links], self.pair_type)
-        return len(ids), len(tokens), len(groups), ";".join(found), pairs.tobytes()
+        a_said, b_said = [self.a_said[i] for i in a_ids], [self.b_said[i] for i in b_ids]
+        links, groups, i, j, x, y, last = [], [], 0, 0, 0, 0, 0
+        while last < size:
+            links.append(a_ids[i] * self.b_size + b_ids[j])
+            a_end, b_end = a_ends[i], b_ends[j]
+            if a_end <= b_end:
+                i += 1
+            if b_end <= a_end:
+                j += 1
+            if a_end == b_end:
+                groups.append(f"{','.join(a_said[x:i])}|{','.join(b_said[y:j])}")
+                x, y, last = i, j, a_end
+        return len(a_ids), len(b_ids), len(groups), ";".join(groups), array(self.pair_type.char, links).tobytes()
 
     def learn(self, pieces: set[str]) -> dict[str, tuple | None]:
         """The alignments of all pieces."""

@@ -111,6 +111,7 @@ class Encoder:
         self.special = {a["content"]: struct.pack("<I", a["id"]) for a in added}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if added else None
         self.odd_space = regex.compile("[\x1c-\x1f]")
+        self.space = regex.compile(r"\p{White_Space}")
         self.runs = regex.compile(r"\P{White_Space}+")
         self.memo_entries = memo_entries
         self.known: dict[str, bytes] = {}
@@ -256,9 +257,8 @@ class Encoder:
         """The runs of a text, about ``size`` characters at a time, cut at white space."""
         at = 0
         while at < len(text):
-            end = min(len(text), at + size)
-            while end < len(text) and not text[end].isspace():
-                end += 1
+            space = self.space.search(text, at + size)
+            end = space.start() if space else len(text)
             part, at = text[at:end], end
             yield self.runs.findall(part) if self.odd_space.search(part) else part.split()
 

@@ -23,13 +23,13 @@ from sapor.llm.blocks import forest, pair_blocks
 from sapor.operators.clusters import connected_components
 
 COSINE = 0.9
-TREES = 8
+TREES = 4
 #: Vectors that a leaf is to hold, about.
-LEAF_ROWS = 2000
+LEAF_ROWS = 500
 #: Vectors that the trees are fitted on, at most.
 SAMPLE_ROWS = 20_000
 #: Distance from a split, in standard deviations of the projections, within which a vector goes to both sides.
-OVERLAP = 0.3
+OVERLAP = 0.1
 #: The least such distance, in standard deviations of what a link at the least cosine spans along a random direction.
 LINK_OVERLAP = 0.5
 SEED = 7
@@ -119,7 +119,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             if len(batch):
                 yield batch.assign(leaves=leaves_of(roots, unit(np.stack(batch["embedding"].to_list()))))
 
-    placed = vectors.mapInPandas(place, f"{', '.join(f'{n} {t}' for n, t in vectors.dtypes)}, leaves array<int>")
+    placed = vectors.mapInPandas(place, f"{', '.join(f'{n} {t}' for n, t in vectors.dtypes)}, leaves array<int>").checkpoint()
     members = placed.withColumn("leaf", F.explode("leaves"))
     blocks = pair_blocks(members, ["leaf"], F.xxhash64("key"))
 

@@ -70,7 +70,9 @@ class Classifier:
         A text without letters, or a null one, is undetermined with score 0.
         """
         grams, counts = ngram_counts(text or "")
-        if not len(grams) or not self.languages:
+        single = grams[: np.searchsorted(grams, 1 << 21)].tolist()
+        # Marks alone, as an emoji may end in one, make no word.
+        if not self.languages or not any(unicodedata.category(chr(c))[0] == "L" for c in single):
             return UNDETERMINED, 0.0
         top = grams[np.argsort(-counts, kind="stable")[:PLACES]]
         at = np.searchsorted(self.known, top)
@@ -105,7 +107,7 @@ def learn_profiles(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Profiles:
                 yield pd.DataFrame({"lang": language, "gram": grams, "n": np.bincount(where, np.concatenate([n for _, n in each]), len(grams)).astype(np.int64)})
 
     counts = (
-        labelled.where("text is not null").select("doc_id", "lang", "text").join(chosen, ["doc_id", "lang"], "left_semi")
+        labelled.where("text is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
         .select("lang", "text").mapInPandas(count, "lang string, gram long, n long")
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
@@ -147,4 +149,5 @@ def identify_languages(docs: DataFrame) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """The documents whose language can be told, with their own columns; texts without letters go."""
     profiles = learn_profiles(docs)
-    return docs.withColumn("_found", classifier(profiles)("text")).where(F.col("_found.lang_pred") != UNDETERMINED).drop("_found")
+    found = docs.select(F.struct("*").alias("_doc"), classifier(profiles)("text").alias("_found"))
+    return found.where(F.col("_found.lang_pred") != UNDETERMINED).select("_doc.*")

@@ -54,21 +54,25 @@ def set_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> DataF
     return each.select("source", "number", "source_size", target.alias("target"))
 
 
-def shuffle_key(size: Column) -> Column:
-    """The place of a document in its source's shuffled order."""
-    return F.xxhash64(F.col("doc_id"), size, F.lit("mix"))
+def measure(docs: DataFrame, *others: Column | str) -> DataFrame:
+    """(doc_id, source, size, key) and any ``others`` for rows of (doc_id, source, text).
+
+    ``key`` is the place of a document in its source's shuffled order. Rows that
+    repeat both id and text share a place, so the mix takes all of them or none.
+    """
+    return docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text", F.lit("mix")).alias("key"), *others)
 
 
 def plan_mix(sizes: DataFrame) -> DataFrame:
     """What the mix takes of each source: ``passes`` times all of it, and once more its documents up to ``last_key``.
 
-    ``sizes`` has doc_id, source and size. Returns (source, source_size, target,
+    ``sizes`` has source, size and key. Returns (source, source_size, target,
     passes, last_key), one row for each source.
     """
     targets = set_targets(sizes).checkpoint()
     queue = (
         sizes.where("size > 0").join(targets, sizes["source"].eqNullSafe(targets["source"]))
-        .select("number", "size", "source_size", "target", shuffle_key(F.col("size")).alias("key"))
+        .select("number", "size", "source_size", "target", "key")
         .withColumn("part", F.shiftright("key", 64 - SLICES.bit_length() + 1))
     )
     offers = running_total(queue, ["number"], "part", ["key"], "size", "offered")
@@ -83,24 +87,22 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
     )
 
 
-def copies(size: Column) -> Column:
-    """How often the mix takes a document that is joined with its source's row of ``plan_mix``."""
-    again = F.coalesce((shuffle_key(size) <= F.col("last_key")).cast("int"), F.lit(0))
-    return F.when(size > 0, F.col("passes") + again).otherwise(0)
+def copies() -> Column:
+    """How often the mix takes a measured document that is joined with its source's row of ``plan_mix``."""
+    again = F.coalesce((F.col("key") <= F.col("last_key")).cast("int"), F.lit(0))
+    return F.when(F.col("size") > 0, F.col("passes") + again).otherwise(0)
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
     """(doc_id, size, source_size, target, taken) for every document; ``taken`` counts words, repeats included."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    sizes = measure(docs).checkpoint()
     plan = plan_mix(sizes)
     found = sizes.join(plan, sizes["source"].eqNullSafe(plan["source"]))
-    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * copies(F.col("size"))).alias("taken"))
+    return found.select("doc_id", "size", "source_size", "target", (F.col("size") * copies()).alias("taken"))
 
 
 def mix(docs: DataFrame) -> DataFrame:
     """The documents that the mix takes, each as often as it takes them, with their own columns."""
-    columns = docs.columns
-    size = word_count(F.col("text"))
-    plan = plan_mix(docs.select("doc_id", "source", size.alias("size")).checkpoint()).withColumnRenamed("source", "_source")
-    counted = docs.join(plan.select("_source", "passes", "last_key"), F.col("source").eqNullSafe(F.col("_source")))
-    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies(size)))).select(*columns)
+    plan = plan_mix(measure(docs).checkpoint()).select(F.col("source").alias("_source"), "passes", "last_key")
+    counted = measure(docs, F.struct("*").alias("_doc")).join(plan, F.col("source").eqNullSafe(F.col("_source")))
+    return counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies()))).select("_doc.*")

@@ -166,7 +166,7 @@ def judge(measured: DataFrame, chosen: DataFrame, stratum: str = "lang") -> Data
     """Adds ``base_failed`` and ``kept`` to measured documents."""
     chosen = chosen.select(F.col("stratum").alias("_stratum"), F.col("setting").alias("_setting"))
     rejects = F.coalesce(*(F.when(F.col("_setting") == k, exceeds(s)) for k, s in enumerate(SETTINGS)), F.lit(False))
-    found = measured.join(chosen, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    found = measured.join(F.broadcast(chosen), F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     return found.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & ~rejects).drop("_stratum", "_setting")
 
 
@@ -178,7 +178,6 @@ def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules keep, with their own columns."""
-    columns = [c for c in docs.columns if c not in MEASURES]
-    measured = add_measures(docs)
-    known = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    return judge(measured, certify(add_measures(known), labels)).where("kept").select(*columns)
+    known = docs.select("doc_id", "text", "lang").join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
+    measured = add_measures(docs.select(F.struct("*").alias("_doc"), "text", "lang"))
+    return judge(measured, certify(add_measures(known), labels)).where("kept").select("_doc.*")

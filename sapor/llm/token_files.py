@@ -28,11 +28,11 @@ NO_ID = -(1 << 63)
 class LibraryEncoder(Encoder):
     """Encodes with the tokenizers library; runs that were met before are looked up."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, memo_entries: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__(vocabulary)
+        super().__init__(vocabulary, memo_entries)
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.specials = None  # the library finds special tokens itself
 

@@ -175,3 +175,10 @@ def test_templates():
     for bad in ("{{ f(1) }}", "{{ messages[0] }}", "{% if 1 %}", "{% import os %}", "{{ 1 + }}"):
         with pytest.raises(templates.TemplateError):
             rendered(bad, [])
+
+
+def test_documents_without_ids_stay_within_the_budget(spark):
+    words = lambda i: f"word{i} " * 10
+    rows = [(None, "ab"[i % 2], words(i)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    assert abs(sum(r.taken for r in mixing.mix_report(docs).collect()) - 10_000) <= 20

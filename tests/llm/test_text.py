@@ -136,3 +136,18 @@ def test_rules_need_enough_labels(spark):
     assert kept == {i for i in range(1220) if i % 4 or i >= 1200}
     assert {r.doc_id for r in quality.keep_good(docs, labels).collect()} == kept
     assert quality.quality_report(docs.limit(0), labels).count() == 0
+
+
+def test_long_texts_are_cut_only_where_the_library_splits(library):
+    text = "aa!!\x1c!!bb cc"
+    encoder = bpe.Encoder(bpe.read_vocabulary())
+    for size in range(1, len(text)):
+        ids = next(encoder.encode([text], size))
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_marks_without_letters_have_no_language():
+    profiles = {"de": language.ngram_counts("das ist gut")[0].tolist(), "en": language.ngram_counts("this is good")[0].tolist()}
+    classifier = language.Classifier(profiles)
+    assert classifier.classify("\u2764\ufe0f 12 !") == (language.UNDETERMINED, 0.0)
+    assert classifier.classify("Das ist")[0] == "de"
