@@ -18,10 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Words that put people down, by theme.
@@ -38,7 +35,7 @@ PATTERNS = {
     "shouted": r"\b[A-Z]{4,} [A-Z]{4,}!",
 }
 #: Texts the model learns from, at most, of each kind: labelled toxic, labelled otherwise, not labelled.
-TRAINING_ROWS = 5000
+TRAINING_ROWS = 3000
 #: Word beginnings that are told apart, in letters; a shorter word counts as a whole.
 LETTERS = range(3, 8)
 #: How many words with one beginning make a mark; some beginnings tell little until they pile up.
@@ -226,6 +223,27 @@ def _tree(told: np.ndarray, least: float) -> list[int]:
     return parent
 
 
+def fit_linear(marks: np.ndarray, toxic: np.ndarray, ridge: float = 1e-4, steps: int = 600) -> tuple[np.ndarray, float]:
+    """Logistic weights for marks (texts x marks), and their base, that tell each text's probability best.
+
+    Every mark speaks for toxicity, so no weight is below zero. The steps are those of
+    accelerated gradient descent, cut off at zero.
+    """
+    x = np.column_stack([marks, np.ones(len(marks), bool)]).astype(np.float32)
+    penalty = np.append(np.full(marks.shape[1], ridge), 0.0)
+    along = np.ones(x.shape[1])
+    for _ in range(20):  # the steepest curvature, by power iteration
+        along = x.T @ (x @ (along / np.linalg.norm(along)))
+    pace = 1 / (np.linalg.norm(along) / (4 * len(x)) + ridge)
+    weights = ahead = np.zeros(x.shape[1])
+    for k in range(steps):
+        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - toxic) / len(x) + penalty * ahead
+        new = ahead - pace * slope
+        new[:-1] = np.maximum(new[:-1], 0)
+        ahead, weights = new + k / (k + 3) * (new - weights), new
+    return weights[:-1], float(weights[-1])
+
+
 @dataclass
 class Classifier:
     """A weight for each mark, and what a text without marks starts from."""
@@ -262,11 +280,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
 
     Where labels don't show both kinds, the lexicons alone decide.
     """
-    spark: SparkSession = docs.sparkSession
     sample = sample_texts(docs, labels).checkpoint()
     starts = telling_starts(sample)
     first = len(LEXICONS) + len(PATTERNS)
-    size = first + len(starts)
 
     @F.pandas_udf("array<int>")
     def marks(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -281,15 +297,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Classifier:
     votes = cast_votes(seen["marks"], choose_voters(starts))
     guess = np.where(np.isnan(given), np.where(np.delete(votes, range(len(LEXICONS), first), axis=1).any(axis=1), 0.9, 0.1), np.where(given == 1, 0.95, 0.05))
     toxic = explain_votes(votes, given, guess).toxic
-    # Texts with the same marks are one row for each outcome, weighted by their probabilities.
-    rows = pd.DataFrame({"marks": [tuple(m) for m in seen["marks"]], "toxic": toxic, "clean": 1 - toxic}).groupby("marks", as_index=False).sum()
-    table = [([*map(int, r.marks)], label, float(w)) for r in rows.itertuples() for label, w in ((1.0, r.toxic), (0.0, r.clean)) if w > 1e-6]
-    held = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda k: F.array_contains("marks", k).cast("double"))
-    training = spark.createDataFrame(table, "marks array<int>, label double, weight double").select(array_to_vector(held).alias("features"), "label", "weight")
-    # Every mark speaks for toxicity, so none may count against it.
-    least = Matrices.dense(1, size, [0.0] * size)
-    fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=100, lowerBoundsOnCoefficients=least).fit(training.coalesce(1).cache())
-    return Classifier(starts, fitted.coefficients.toArray().tolist(), float(fitted.intercept))
+    weights, base = fit_linear(cast_votes(seen["marks"], [*range(first + len(starts))]), toxic)
+    return Classifier(starts, weights.tolist(), base)
 
 
 def held_out(doc_id: Column) -> Column:
