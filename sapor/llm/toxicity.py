@@ -11,6 +11,7 @@ the model's probabilities, and scores every text by the marks that it holds.
 All learning rests on a sample of bounded size. Scoring reads each whole text once.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -42,6 +43,8 @@ LETTERS = range(3, 8)
 TIMES = (1, 3)
 #: Word beginnings that become marks, and those of them that vote, at most.
 MARKS, VOTERS = 1000, 40
+#: Word beginnings of toxic texts that are looked for in others, at most; the most frequent go first.
+CANDIDATES = 20_000
 #: How often people's labels are taken to be right.
 TRUST = 0.99
 #: Scores from here on count as toxic.
@@ -126,29 +129,41 @@ def telling_starts(sample: DataFrame, most: int = MARKS) -> list[tuple[str, int]
     They are compared by the likelihood ratio of their two rates. Its limit
     grows with the number that is tried, so that few pass by chance.
     """
-    labelled = sample.where("toxic is not null")
-    sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count("*").alias("n")).collect()}  # two rows
+    sizes = {r["toxic"]: r["n"] for r in sample.where("toxic is not null").groupBy("toxic").agg(F.count("*").alias("n")).collect()}  # two rows
     if len(sizes) < 2:
         return []
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter[tuple[str, int]] = Counter()
         for batch in batches:
-            found: tuple[Counter, Counter] = (Counter(), Counter())
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                found[toxic].update(start_marks(text or ""))
-            for toxic, counter in enumerate(found):
-                yield pd.DataFrame([(s, least, toxic, n) for (s, least), n in counter.items()], columns=["start", "least", "toxic", "n"])
-
-    counts = labelled.mapInPandas(count, "start string, least int, toxic int, n long").groupBy("start", "least").agg(
-        F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")
-    ).checkpoint()
-    n_a, n_b = sizes[1], sizes[0]
-    rate = (F.col("a") + F.col("b")) / (n_a + n_b)
-    term = lambda k, n: F.when(k > 0, k * F.log(k / (n * rate))).otherwise(0.0) + F.when(k < n, (n - k) * F.log((1 - k / n) / (1 - rate))).otherwise(0.0)
-    ratio = 2 * (term(F.col("a"), F.lit(n_a)) + term(F.col("b"), F.lit(n_b)))
-    limit = 2 * np.log(max(2, counts.count())) + 4
-    found = counts.where(F.col("a") / n_a > F.col("b") / n_b).withColumn("ratio", ratio).where(F.col("ratio") > float(limit))
-    return [(r["start"], r["least"]) for r in found.orderBy(F.desc("ratio"), "start", "least").limit(most).collect()]
+            for text in batch["text"]:
+                found.update(start_marks(text or ""))
+        yield pd.DataFrame([(*key, n) for key, n in found.items()], columns=["start", "least", "n"])
+
+    tried = sample.where("toxic = 1").mapInPandas(count, "start string, least int, n long").groupBy("start", "least").agg(F.sum("n").alias("n")).checkpoint()
+    often = [tuple(r) for r in tried.where(F.col("n") > 2).orderBy(F.desc("n"), "start", "least").limit(CANDIDATES).collect()]
+    first = len(LEXICONS) + len(PATTERNS)
+
+    def count_again(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marker, found = Marker([(s, least) for s, least, _ in often]), Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(m - first for m in marker.marks(text) if m >= first)
+        yield pd.DataFrame([*found.items()], columns=["place", "n"])
+
+    others = dict(sample.where("toxic = 0").mapInPandas(count_again, "place int, n long").groupBy("place").agg(F.sum("n")).collect())
+    limit = 2 * math.log(max(2, tried.count())) + 4
+    rated = [(likelihood_ratio(n, sizes[1], others.get(k, 0), sizes[0]), s, least) for k, (s, least, n) in enumerate(often)]
+    return [(s, least) for ratio, s, least in sorted(rated, key=lambda r: (-r[0], *r[1:])) if ratio > limit][:most]
+
+
+def likelihood_ratio(a: int, of_a: int, b: int, of_b: int) -> float:
+    """How much likelier ``a`` of ``of_a`` and ``b`` of ``of_b`` are with two rates than with one; 0 if the first rate isn't higher."""
+    if a * of_b <= b * of_a:
+        return 0.0
+    told = lambda k, n, rate: k * math.log(k / (n * rate)) if k else 0.0
+    rate = (a + b) / (of_a + of_b)
+    return 2 * sum(told(k, n, rate) + told(n - k, n, 1 - rate) for k, n in ((a, of_a), (b, of_b)))
 
 
 def choose_voters(starts: list[tuple[str, int]], most: int = VOTERS) -> list[int]:
