@@ -16,6 +16,7 @@ import re
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -112,13 +113,13 @@ def _members(text: str, decoder: json.JSONDecoder) -> dict[str, str]:
 def _decode_outer(text: str, decoder: json.JSONDecoder, levels: int = 2):
     """A well-formed value that may nest too deeply to decode: only its ``levels`` outer objects are then told apart.
 
-    What lies deeper stands as an empty list; fields holding arrays or objects are given by their source text.
+    What lies deeper stands as an empty list or object; fields holding arrays or objects are given by their source text.
     """
     try:
         return decoder.raw_decode(text)[0]
     except RecursionError:
         if text[0] != "{" or levels == 0:
-            return []
+            return {} if text[0] == "{" else []
         return {key: _decode_outer(member, decoder, levels - 1) for key, member in _members(text, decoder).items()}
 
 
@@ -203,10 +204,14 @@ class Field:
     path: str
     mode: str = TEXT
 
+    @cached_property
+    def parts(self) -> list[str]:
+        return self.path.split(".")
+
 
 def _extract(record: dict, raw: str, field: Field, decoder: json.JSONDecoder):
     """One field of a record, whose source text is ``raw``."""
-    parts = field.path.split(".")
+    parts = field.parts
     node = record
     for key in parts[:-1]:
         node = node.get(key) if isinstance(node, dict) else None

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sapor.functions import page_fields as PF
 from sapor.operators import merge as M
 from sapor.operators import staging as S
 from sapor.plans import load as L
@@ -53,6 +54,14 @@ def audit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.audit_pages(t.download_runs, t.feed_pages)
 
 
+def salvage_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.salvage_pages(Tables(spark, tables_dir).feed_pages)
+
+
+def profile_feed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PF.profile_feed_fields(Tables(spark, tables_dir).feed_pages)
+
+
 def refetch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return P.refetch_list(P.audit_pages(t.download_runs, t.feed_pages), t.download_runs)

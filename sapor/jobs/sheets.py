@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sapor.operators import categories as C
 from sapor.operators import sheets as SH
+from sapor.plans import enrich as EN
 from sapor.plans import sheets as PS
 from sapor.session import new_work_dir
 from sapor.sources import sheets as SS
@@ -92,6 +93,13 @@ def gravity_vs_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PS.gravity_vs_density(st, catalog_from_folder(spark, tables_dir))
 
 
+def enrich_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What sheets say about each master flavor; the result is also written as a table."""
+    out = new_work_dir(spark, "enriched_catalog")
+    EN.enrich_catalog(_lines(spark, tables_dir), catalog_from_folder(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def _category_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir).where(SS.file_name("path") == "use_rates.csv")
     clean = SH.clean_sheet(SS.read_delimited_sheets(lines))

@@ -141,6 +141,8 @@ class MergeResult:
     crosswalk: DataFrame  # the crosswalk after the merge
     updated_master: DataFrame  # prior master rows with staged values applied, plus ``changed``
     new_rows: DataFrame  # inserted master rows, with the smallest identifier of their group
+    changed_rows: DataFrame  # master rows that the merge inserted or changed, as they are afterwards, with ``change``
+    links: DataFrame  # crosswalk rows that the merge added
 
 
 def _decide(
@@ -246,7 +248,11 @@ def merge(
         F.col("master_id").alias(spec.xwalk_id), F.lit(supplier_id).cast("int").alias("data_supplier_id"), "identifier"
     )
     crosswalk_after = crosswalk.select(spec.xwalk_id, "data_supplier_id", "identifier").unionByName(links)
-    return MergeResult(decisions, master_after, crosswalk_after, updated_master, new_rows)
+    changed_rows = (
+        updated_master.where("changed").drop("changed").withColumn("change", F.lit(UPDATED))
+        .unionByName(new_rows.select(*spec.master_columns, F.lit(INSERTED).alias("change")))
+    )
+    return MergeResult(decisions, master_after, crosswalk_after, updated_master, new_rows, changed_rows, links)
 
 
 def resolve_foreign_key(staged_flavors: DataFrame, vendor_xwalk_after: DataFrame, supplier_id: int) -> DataFrame:

@@ -258,6 +258,11 @@ class LoadResult:
     flavor_decisions: DataFrame  # one row per valid staged flavor, orphans of the vendor lookup included
     catalog: Catalog  # the catalog after the load
 
+    @property
+    def changes(self) -> Catalog:
+        """Only what the load changed: master rows as they are afterwards, each with ``change``, and added links."""
+        return Catalog(self.vendors.changed_rows, self.flavors.changed_rows, self.vendors.links, self.flavors.links)
+
     @property
     def vendor_outcomes(self) -> DataFrame:
         st = self.staging

@@ -139,6 +139,13 @@ def sheets_to_catalog(staging: SheetStaging, catalog: Catalog, supplier_id: int
     return outcomes, after
 
 
+def folder_vendors(folders: DataFrame, catalog: Catalog) -> DataFrame:
+    """(folder, vendor_id): the master vendor with the name and code that the directory gives for a folder's company."""
+    vendors = catalog.vendor.where(F.col("name").isNotNull() & F.col("code").isNotNull())
+    vendor_ids = vendors.groupBy("name", "code").agg(F.min("id").alias("vendor_id"))
+    return folders.join(vendor_ids, ["name", "code"]).select("folder", "vendor_id")
+
+
 def gravity_vs_density(staging: SheetStaging, catalog: Catalog, tolerance: float = 0.02) -> DataFrame:
     """Sheet gravity against the density of the master flavor of the same vendor and name key.
 
@@ -146,9 +153,7 @@ def gravity_vs_density(staging: SheetStaging, catalog: Catalog, tolerance: float
     code; master flavors match on the same forgiving name key. ``disagree``
     flags an absolute difference above ``tolerance``.
     """
-    vendors = catalog.vendor.where(F.col("name").isNotNull() & F.col("code").isNotNull())
-    vendor_ids = vendors.groupBy("name", "code").agg(F.min("id").alias("vendor_id"))
-    folders = staging.folders.join(vendor_ids, ["name", "code"]).select("folder", "vendor_id")
+    folders = folder_vendors(staging.folders, catalog)
     sheet = staging.flavors.where(F.col("density").isNotNull()).select(
         "folder", "name_key", F.col("density").cast("double").alias("gravity")
     )

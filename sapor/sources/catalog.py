@@ -4,6 +4,10 @@ Parquet has no ``MERGE``; every load derives new tables and writes them as a new
 version folder. A version counts only once its completion marker exists, and
 the marker is written after all four tables, so a failed load leaves the
 previous version in use and readers never see half a catalog.
+
+A version may also hold just the rows that a load changed. Its marker then names the
+full version that it rests on and the change sets in between, and reading merges
+them. After ``FOLDED`` change sets, they are folded into a new full version.
 """
 
 from __future__ import annotations
@@ -22,7 +26,14 @@ FLAVOR_TABLE = "catalog_flavor"
 VENDOR_XWALK = "vendor_identifier"
 FLAVOR_XWALK = "flavor_identifier"
 TABLES = (VENDOR_TABLE, FLAVOR_TABLE, VENDOR_XWALK, FLAVOR_XWALK)
+MASTERS = (VENDOR_TABLE, FLAVOR_TABLE)
 COMPLETE = "_complete"
+#: Where full versions that change sets rest on are kept.
+BASES = "_bases"
+#: Change sets that are read together at most.
+FOLDED = 24
+#: Whether a changed master row was inserted or updated.
+CHANGE = "change"
 
 VENDOR_SCHEMA = T.StructType(
     [
@@ -126,12 +137,64 @@ def write_catalog(catalog: Catalog, root: str, version: str, extras: dict[str, D
         conform(catalog.table(t), SCHEMAS[t]).write.mode("errorifexists").parquet(f"{apath}/{t}")
     for name, df in (extras or {}).items():
         df.write.mode("errorifexists").parquet(f"{apath}/{name}")
-    counts = [(attempt, t, spark.read.parquet(f"{apath}/{t}").count()) for t in TABLES]
-    marker = spark.createDataFrame(counts, "attempt string, table string, rows long").coalesce(1)
+    _publish(spark, vpath, attempt, [f"{version}/{attempt}"])
+    return attempt_path(spark, root, version)
+
+
+def _publish(spark: SparkSession, vpath: str, attempt: str, sets: list[str]) -> None:
+    """Writes the completion marker of ``attempt``, which rests on ``sets``: a full version and change sets, its own last."""
+    counts = [(attempt, t, spark.read.parquet(f"{vpath}/{attempt}/{t}").count(), sets) for t in TABLES]
+    marker = spark.createDataFrame(counts, "attempt string, table string, rows long, sets array<string>").coalesce(1)
     marker.write.mode("errorifexists").parquet(f"{vpath}/{COMPLETE}-{attempt}")
+
+
+def _sets(spark: SparkSession, root: str, version: str) -> list[str]:
+    vpath = version_path(root, version)
+    marker = once.committed_marker(spark, vpath, COMPLETE)
+    if not marker:
+        raise FileNotFoundError(f"catalog version {vpath} is not complete")
+    return list(spark.read.parquet(marker).select("sets").first()["sets"])
+
+
+def write_changes(changes: Catalog, before: str, root: str, version: str, extras: dict[str, DataFrame] | None = None) -> str:
+    """Writes ``version`` as the rows that changed since the version ``before``, both under ``root``; returns its folder.
+
+    ``changes`` holds master rows as they are afterwards, each with ``change`` (inserted or
+    updated), and the links that were added. Like a full version it is published by a
+    marker written last, and a replay writes nothing.
+    """
+    spark = changes.vendor.sparkSession
+    vpath = version_path(root, version)
+    if once.committed_marker(spark, vpath, COMPLETE):
+        return attempt_path(spark, root, version)
+    sets = _sets(spark, root, before)
+    if len(sets) > FOLDED:
+        write_catalog(read_version(spark, root, before), root, f"{BASES}/{before}")
+        sets = _sets(spark, root, f"{BASES}/{before}")
+    attempt = uuid.uuid4().hex
+    for t in TABLES:
+        kept = [CHANGE] if t in MASTERS else []
+        rows = changes.table(t).select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[t].fields], *kept)
+        rows.withColumn("_set", F.lit(len(sets))).write.mode("errorifexists").parquet(f"{vpath}/{attempt}/{t}")
+    for name, df in (extras or {}).items():
+        df.write.mode("errorifexists").parquet(f"{vpath}/{attempt}/{name}")
+    _publish(spark, vpath, attempt, [*sets, f"{version}/{attempt}"])
     return attempt_path(spark, root, version)
 
 
+def _merged(spark: SparkSession, root: str, sets: list[str], table: str) -> DataFrame:
+    """A table as a full version and the change sets after it leave it."""
+    columns = SCHEMAS[table].fieldNames()
+    base = spark.read.parquet(f"{root}/{sets[0]}/{table}").select(*columns)
+    if len(sets) == 1:
+        return base
+    changed = spark.read.parquet(*(f"{root}/{s}/{table}" for s in sets[1:]))
+    if table not in MASTERS:
+        return base.unionByName(changed.select(*columns))
+    latest = changed.groupBy("id").agg(F.max_by(F.struct(*columns), "_set").alias("row")).select("row.*")
+    return base.join(latest, "id", "left_anti").unionByName(latest)
+
+
 def attempt_path(spark: SparkSession, root: str, version: str) -> str:
     vpath = version_path(root, version)
     attempt = spark.read.parquet(once.committed_marker(spark, vpath, COMPLETE)).select("attempt").first()["attempt"]
@@ -139,11 +202,9 @@ def attempt_path(spark: SparkSession, root: str, version: str) -> str:
 
 
 def read_version(spark: SparkSession, root: str, version: str) -> Catalog:
-    vpath = version_path(root, version)
-    if not once.committed_marker(spark, vpath, COMPLETE):
-        raise FileNotFoundError(f"catalog version {vpath} is not complete")
-    apath = attempt_path(spark, root, version)
-    return Catalog(*[spark.read.parquet(f"{apath}/{t}") for t in TABLES])
+    """The four tables as of ``version``, whether it was written in full or as changes."""
+    sets = _sets(spark, root, version)
+    return Catalog(*[_merged(spark, root.rstrip("/"), sets, t) for t in TABLES])
 
 
 def read_catalog(spark: SparkSession, root: str) -> Catalog | None:

@@ -139,3 +139,35 @@ def test_repeated_records_and_their_versions(spark):
     ])
     got = rows(repeated_feed_records(P.read_json_pages(df)), "mix_sid", "copies", "pages", "versions", "differ")
     assert got == [("a", 3, 2, 1, False), ("b", 2, 2, 2, True)]
+
+
+def test_cut_pages_give_their_complete_records(spark):
+    """Made-up pages: one cut at every place gives exactly the records that end before the cut."""
+    from sapor.functions.page_fields import salvage_pages
+
+    body = '[{"mix_sid": "a", "name": "x}]", "v": {"k": [1]}} , 7, {"mix_sid": 2, "name": null},{"name": "z"}]'
+    ends = [body.index(" , 7"), body.index(',{"name": "z"}'), len(body) - 1]
+    cut = [page(f"p{k:03d}", None, raw=body[:k]) for k in range(1, len(body))]
+    cut += [page("html", None, raw="<html>}"), page("whole", None, raw=body), page("more", None, raw=body + "}"), page("object", None, raw='{"a": {}')]
+    got: dict[str, list] = {}
+    for r in salvage_pages(pages_df(spark, cut)).orderBy("page_path", "position").collect():
+        got.setdefault(r.page_path, []).append((r.position, r.mix_sid, r.name, r.record))
+    records = [(0, "a", "x}]", body[1 : ends[0]]), (2, "2", None, '{"mix_sid": 2, "name": null}'), (3, None, "z", '{"name": "z"}')]
+    for k in range(1, len(body)):
+        assert got.get(f"p{k:03d}", []) == [r for r, end in zip(records, ends) if end <= k]
+    assert got["more"] == records and not {"html", "whole", "object"} & got.keys()
+
+
+def test_field_profile_tells_types_apart(spark):
+    from sapor.functions.page_fields import profile_feed_fields
+
+    made = [
+        page("p1", None, minutes=5, raw='[{"a": 1, "v": {"a": "x", "w": {"deep": 1}}}, {"a": "1", "v": []}, 3]'),
+        page("p2", None, minutes=1, raw='[{"a": 2.0, "\\u0061b": null, "c": true}]'),
+        page("p3", None, raw='[{"a": 1}'),
+    ]
+    got = {(r.field, r.type): (r.records, r.first_landed_at.minute, r.last_landed_at.minute) for r in profile_feed_fields(pages_df(spark, made)).collect()}
+    assert got == {
+        ("a", "number"): (2, 1, 5), ("a", "string"): (1, 5, 5), ("v", "object"): (1, 5, 5), ("v", "array"): (1, 5, 5),
+        ("v.a", "string"): (1, 5, 5), ("v.w", "object"): (1, 5, 5), ("ab", "null"): (1, 1, 1), ("c", "boolean"): (1, 1, 1),
+    }

@@ -183,3 +183,18 @@ def test_quoted_cells_may_be_very_long(spark):
     lines = [("sheets/x/skus.csv", 1, "name,note"), ("sheets/x/skus.csv", 2, f'Cake,"{cell}"')]
     got = SS.read_delimited_sheets(spark.createDataFrame(lines, "path string, line_no int, line string"))
     assert max(len(v) for r in got.collect() for v in r if isinstance(v, str)) >= 800_000
+
+
+def test_each_fact_comes_from_its_first_line(spark):
+    """Sheet lines and a catalog made up for the test; every fact of the product stands on another line."""
+    from sapor.plans.enrich import enrich_catalog
+    from tests import feeds
+
+    folder = "sheets/orvane-1a"
+    lines = _lines(spark, "sheets/companies-1.md", ["Name | Abbreviation | Website", "--- | --- | ---", "Orvane | OV | x"])
+    lines = lines.unionByName(_lines(spark, f"{folder}/a.csv", ["name,flavor_category,flash_point", "Fig Jam,,>200", "fig-jam **,NA,", "Plum,,"]))
+    lines = lines.unionByName(_lines(spark, f"{folder}/b.csv", ["name,flavor_category,usage_rate,part", "Fig Jam Flavor,Fruit,n,", "Fig Jam,Nut,.5-5%,P1"]))
+    lines = lines.unionByName(_lines(spark, f"{folder}/c.csv", ["name,fp_f,acetoin_ppm,part", "FIG JAM,190.5,ND,P2"]))
+    master = feeds.catalog(spark, vendors=[(1, "Orvane", None, "OV")], flavors=[(5, 1, "Fig Jam", None, None), (6, 1, "Plum", None, None), (7, 1, "Pear", None, None), (8, 2, "Plum", None, None)])
+    got = {r.id: tuple(r)[3:] for r in enrich_catalog(lines, master).collect()}
+    assert got == {5: ("Fruit", None, "P1", 0.5, 5.0, 190.5, None, None, "ND"), 6: (None,) * 9}
