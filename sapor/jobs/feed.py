@@ -16,9 +16,10 @@ from sapor.functions import page_fields as PF
 from sapor.operators import merge as M
 from sapor.operators import staging as S
 from sapor.plans import load as L
+from sapor.plans import replay as RP
 from sapor.session import new_work_dir
 from sapor.sources import pages as P
-from sapor.sources.catalog import Catalog, catalog_from_folder, conform, VENDOR_SCHEMA
+from sapor.sources.catalog import Catalog, catalog_from_folder, conform, read_version, write_changes, VENDOR_SCHEMA
 from sapor.tables import Tables
 
 SUPPLIER = L.FEED_SUPPLIER
@@ -245,6 +246,19 @@ def import_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/outcomes").select(*L.OUTCOME_COLUMNS)
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the feed, then the latest copies of flavors set aside as repeated; each is a catalog version of its own.
+
+    The second version also holds the quarantine table, which marks the rows that were loaded or superseded.
+    """
+    res = _load(spark, tables_dir)
+    root = new_work_dir(spark, "catalog")
+    L.publish(res, root, "v00000001")
+    replay = RP.replay_quarantine(res.staging, read_version(spark, root, "v00000001"))
+    path = write_changes(replay.changes, "v00000001", root, "v00000002", {"replayed": replay.outcomes, "quarantined_rows": replay.quarantine})
+    return spark.read.parquet(f"{path}/replayed")
+
+
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = _load(spark, tables_dir)
     return L.load_report(res.outcomes, res.staging)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sapor.operators import categories as C
 from sapor.operators import sheets as SH
 from sapor.plans import enrich as EN
+from sapor.plans import reconcile as RC
 from sapor.plans import sheets as PS
 from sapor.session import new_work_dir
 from sapor.sources import sheets as SS
@@ -100,6 +101,11 @@ def enrich_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def reconcile_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products of a vendor's sheets are in the catalog, new, no longer listed or misspelled."""
+    return RC.reconcile_sheets(_lines(spark, tables_dir), catalog_from_folder(spark, tables_dir))
+
+
 def _category_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir).where(SS.file_name("path") == "use_rates.csv")
     clean = SH.clean_sheet(SS.read_delimited_sheets(lines))

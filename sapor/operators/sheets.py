@@ -4,7 +4,7 @@ Sheets come in long form, one cell per row (:mod:`sapor.sources.sheets`). Here
 cells are tidied, use rates and lab readings get numbers and statuses, repeated
 keys are reported, and each vendor folder's sheets are joined on a forgiving
 product-name key. All of it is built-in column expressions, aggregates and
-equi-joins; the misspelling search uses segment blocking, never all pairs.
+equi-joins; misspellings are found by :mod:`sapor.operators.misspellings`, never by all pairs.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sapor.operators.misspellings import near_keys
+from sapor.session import work_root
 from sapor.sources.sheets import file_name, folder_of, read_delimited_sheets, read_pipe_sheets, scrape_names
 
 _SPACE = r"[\s\h\p{Z}]"
@@ -169,59 +171,11 @@ def combine_sheets(lines: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """Start (0-based) and length of segment ``i`` of ``parts`` even segments of a string of ``length``."""
-    start = F.floor(length * F.lit(i) / F.lit(parts)).cast("int")
-    end = F.floor(length * F.lit(i + 1) / F.lit(parts)).cast("int")
-    return start, end - start
-
-
 def fuzzy_pairs(keys: DataFrame, group: str, key: str, max_distance: int = 2, min_length: int = 6) -> DataFrame:
-    """Pairs of distinct keys in one group within ``max_distance`` edits (Levenshtein, on code points).
-
-    Blocking by the pigeonhole principle: split each key into ``max_distance + 1``
-    segments; a key within that distance of another contains one of its segments
-    unchanged, shifted by at most ``max_distance``. Candidates meet on an
-    equi-join of (group, length, segment number, segment text), so the work
-    grows with near-duplicates, not with the square of the group, and each
-    candidate is then checked exactly with ``levenshtein``.
-    """
-    from sapor.session import work_root
-
-    tau = max_distance
-    parts = tau + 1
+    """Pairs of distinct keys in one group within ``max_distance`` edits (Levenshtein, on code points)."""
     work_root(keys.sparkSession)
-    base = (
-        keys.where(F.length(key) >= min_length)
-        .select(F.col(group).alias("g"), F.col(key).alias("k"))
-        .distinct()
-        .withColumn("n", F.length("k"))
-        .checkpoint(eager=True)
-    )
-    segs = F.array(*[F.struct(F.lit(i).alias("seg"), *[c.alias(a) for c, a in zip(_segment(F.col("n"), i, parts), ("p", "ln"))]) for i in range(parts)])
-    index = (
-        base.select("g", "k", F.col("n").alias("len"), F.explode(segs).alias("s"))
-        .select("g", "k", "len", F.col("s.seg").alias("seg"), F.expr("substring(k, s.p + 1, s.ln)").alias("piece"))
-    )
-    probe_len = base.select(
-        "g", F.col("k").alias("other"), F.col("n").alias("n_other"),
-        F.explode(F.sequence(F.greatest(F.col("n") - tau, F.lit(min_length)), F.col("n") + tau)).alias("len"),
-    )
-    probe_segs = F.array(*[F.struct(F.lit(i).alias("seg"), *[c.alias(a) for c, a in zip(_segment(F.col("len"), i, parts), ("p", "ln"))]) for i in range(parts)])
-    probe = (
-        probe_len.select("g", "other", "n_other", "len", F.explode(probe_segs).alias("s"))
-        .select("g", "other", "n_other", "len", "s.*", F.explode(F.sequence(F.lit(-tau), F.lit(tau))).alias("shift"))
-        .where((F.col("p") + F.col("shift") >= 0) & (F.col("p") + F.col("shift") + F.col("ln") <= F.col("n_other")))
-        .select("g", "other", "len", "seg", F.expr("substring(other, p + shift + 1, ln)").alias("piece"))
-    )
-    cands = (
-        index.join(probe, ["g", "len", "seg", "piece"])
-        .where(F.col("k") < F.col("other"))
-        .select(F.col("g").alias(group), F.col("k").alias("key_a"), F.col("other").alias("key_b"))
-        .distinct()
-    )
-    dist = F.levenshtein("key_a", "key_b", max_distance)
-    return cands.withColumn("distance", dist.cast("int")).where((F.col("distance") >= 0) & (F.col("distance") <= max_distance))
+    long_enough = keys.where(F.length(key) >= min_length).select(group, F.col(key).alias("key")).distinct().checkpoint(eager=True)
+    return near_keys(long_enough, long_enough, [group], max_distance).where("key_a < key_b")
 
 
 def fuzzy_sheet_matches(combined: DataFrame) -> DataFrame:
