@@ -46,9 +46,9 @@ def salvage_pages(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = jp.make_decoder()
-        for batch in batches:
+        for batch, bodies in (part for batch in batches for part in jp.page_slices(batch)):
             found: list[tuple] = []
-            for feed, path, body in zip(*(batch.column(c).to_pylist() for c in ("feed", "page_path", "body")), strict=True):
+            for feed, path, body in zip(*(batch.column(c).to_pylist() for c in ("feed", "page_path")), bodies, strict=True):
                 if jp.scan_page(body, decoder)[0] == jp.MALFORMED:
                     for position, record, raw in complete_records(body, decoder):
                         found.append((feed, path, position, *(jp._extract(record, raw, f, decoder) for f in fields), jp._clean(raw)))
@@ -79,11 +79,11 @@ def profile_feed_fields(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = jp.make_decoder()
-        for batch in batches:
+        for batch, bodies in (part for batch in batches for part in jp.page_slices(batch)):
             found: dict[tuple, list] = {}
             landed = batch.column("landed_at")
             times = landed.cast(pa.int64()).to_pylist()
-            for feed, body, at in zip(batch.column("feed").to_pylist(), batch.column("body").to_pylist(), times, strict=True):
+            for feed, body, at in zip(batch.column("feed").to_pylist(), bodies, times, strict=True):
                 for record, _ in jp.scan_page(body, decoder)[2]:
                     if not isinstance(record, dict):
                         continue

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sapor.functions import json_pages as jp
@@ -171,3 +172,13 @@ def test_field_profile_tells_types_apart(spark):
         ("a", "number"): (2, 1, 5), ("a", "string"): (1, 5, 5), ("v", "object"): (1, 5, 5), ("v", "array"): (1, 5, 5),
         ("v.a", "string"): (1, 5, 5), ("v.w", "object"): (1, 5, 5), ("ab", "null"): (1, 1, 1), ("c", "boolean"): (1, 1, 1),
     }
+
+
+def test_pages_are_scanned_a_few_at_a_time():
+    """Made-up pages, some null or empty: no slice holds much more than is handed on at once, and none is lost."""
+    bodies = [None, "", "[" + " " * (jp.HANDED_ON // 3) + "]", None, *["[{}]"] * 5] * 4
+    batch = pa.RecordBatch.from_pydict({"page_path": [str(k) for k in range(len(bodies))], "body": pa.array(bodies, pa.string())})
+    slices = [(part.column("page_path").to_pylist(), list(found)) for part, found in jp.page_slices(batch)]
+    assert [x for _, found in slices for x in found] == bodies
+    assert [x for paths, _ in slices for x in paths] == batch.column("page_path").to_pylist()
+    assert len(slices) > 1 and all(sum(len(x or "") for x in found[:-1]) < jp.HANDED_ON for _, found in slices)
