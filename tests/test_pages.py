@@ -182,3 +182,17 @@ def test_pages_are_scanned_a_few_at_a_time():
     assert [x for _, found in slices for x in found] == bodies
     assert [x for paths, _ in slices for x in paths] == batch.column("page_path").to_pylist()
     assert len(slices) > 1 and all(sum(len(x or "") for x in found[:-1]) < jp.HANDED_ON for _, found in slices)
+
+
+def test_python_gets_pages_a_few_at_a_time(spark):
+    """Twelve pages of 1 MB in one partition; a limit that the session has already is kept."""
+
+    def largest_batch(session):
+        pages = session.range(0, 12, 1, 1).select(F.concat(F.lit("["), F.repeat(F.lit(" "), 1_000_000), F.lit("]")).alias("body"))
+        assert jp.page_status(pages).where("status = 'ok'").count() == 12
+        return pages.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"size": [b.nbytes]}) for b in batches), "size long").groupBy().max().first()[0]
+
+    own = spark.newSession()
+    own.conf.set(jp.BATCH_BYTES, "100m")
+    assert largest_batch(own) > 12_000_000
+    assert largest_batch(spark.newSession()) < 2 * jp.HANDED_ON
