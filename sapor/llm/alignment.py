@@ -91,7 +91,8 @@ class Aligner:
         self.a_said, self.b_said = ([*map(str, range(n))] for n in (len(self.a_bytes), self.b_size))
         self.pair_type = np.min_scalar_type(len(self.a_bytes) * self.b_size)
         self.cut = re.compile(r"(?<=\S)(?= .)", re.DOTALL)  # a last blank alone would be no text
-        self.known: dict[str, tuple] = {}
+        self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
 
     def _align(self, piece: str, a, b) -> tuple[int, int, int, str, bytes] | None:
         """Two tokens are linked where they overlap; a group ends where a token of both does."""
@@ -107,36 +108,48 @@ class Aligner:
         if a_ends[-1] != size or b_ends[-1] != size or b"".join([self.b_bytes[i] for i in b_ids]) != data or b"".join([self.a_bytes[i] for i in a_ids]) != data:
             return None
         a_said, b_said = [self.a_said[i] for i in a_ids], [self.b_said[i] for i in b_ids]
+        if len(a_ids) == 1 or len(b_ids) == 1:  # one token covers the whole piece, so it is linked to all of the other's
+            links = [i * self.b_size + j for i in a_ids for j in b_ids]
+            return len(a_ids), len(b_ids), 1, f"{','.join(a_said)}|{','.join(b_said)}", array(self.pair_type.char, links).tobytes()
         links, groups, i, j, x, y, last = [], [], 0, 0, 0, 0, 0
         while last < size:
             links.append(a_ids[i] * self.b_size + b_ids[j])
             a_end, b_end = a_ends[i], b_ends[j]
-            if a_end <= b_end:
+            if a_end < b_end:
                 i += 1
-            if b_end <= a_end:
+            elif b_end < a_end:
                 j += 1
-            if a_end == b_end:
-                groups.append(f"{','.join(a_said[x:i])}|{','.join(b_said[y:j])}")
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{a_said[x]}|{b_said[y]}" if i - x == j - y == 1 else f"{','.join(a_said[x:i])}|{','.join(b_said[y:j])}")
                 x, y, last = i, j, a_end
         return len(a_ids), len(b_ids), len(groups), ";".join(groups), array(self.pair_type.char, links).tobytes()
 
     def learn(self, pieces: set[str]) -> dict[str, tuple | None]:
-        """The alignments of all pieces."""
-        if len(self.known) > KNOWN:
-            self.known = {}
-        new = [p for p in pieces if p not in self.known]
+        """Makes sure that all short pieces are known; returns the alignments of the longer ones.
+
+        Pieces that were met lately stay known when the others are forgotten.
+        """
+        if len(self.known) > KNOWN // 2:
+            self.older, self.known = self.known, {}
+        new = []
+        for p in pieces.difference(self.known):
+            if p in self.older:
+                self.known[p] = self.older[p]
+            else:
+                new.append(p)
         encoded = zip(new, self.a.encode_batch(new, add_special_tokens=False), self.b.encode([p[1:] for p in new], return_type="proto", num_threads=1), strict=True)
         found = {p: self._align(p, a, b) for p, a, b in encoded}
-        longer = {p: f for p, f in found.items() if len(p) > SHORT}
-        self.known.update((p, f) for p, f in found.items() if len(p) <= SHORT)
-        return self.known | longer if longer else self.known
+        longer = {p: found.pop(p) for p in new if len(p) > SHORT}
+        self.known.update(found)
+        return longer
 
     def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, bytes]]:
         """For each text: tokens of both, groups, the groups' digest ('' without tokens), and the pairs of all links."""
         pieces = [self.cut.split(" " + t) if t else [] for t in texts]
-        known = self.learn(set().union(*pieces))
+        longer, known = self.learn(set().union(*pieces)), self.known
         for own in pieces:
-            found = [known[p] for p in own]
+            found = [known[p] if p in known else longer[p] for p in own]
             if found and None not in found:
                 n_a, n_b, groups, said, pairs = zip(*found)
                 yield sum(n_a), sum(n_b), sum(groups), hashlib.sha256(";".join(said).encode()).hexdigest(), b"".join(pairs)

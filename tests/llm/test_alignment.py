@@ -82,3 +82,16 @@ def test_empty_tables_and_repeated_rows(spark, tmp_path):
     got = [(r.doc_id, r.n_links > 0) for r in alignment.alignment_report(docs, tokenizers, f"{tmp_path}/a").collect()]
     assert sorted(got, key=str) == [(3, False), (None, True), (None, True)]
     assert alignment.alignment_report(docs.limit(0), tokenizers, f"{tmp_path}/b").count() == 0
+
+
+def test_pieces_met_lately_stay_known(monkeypatch):
+    """Words in frequent use are aligned once, however many rare ones come between them."""
+    monkeypatch.setattr(alignment, "KNOWN", 20)
+    aligner = alignment.Aligner(*alignment.read_tokenizers())
+    aligned = []
+    align = aligner._align
+    monkeypatch.setattr(aligner, "_align", lambda piece, a, b: aligned.append(piece) or align(piece, a, b))
+    texts = [f"often {k} used {'x' * 80}{k}" for k in range(60)]
+    one_by_one = [found for t in texts for found in aligner.align([t])]
+    assert aligned.count(" often") == aligned.count(" used") == 1
+    assert one_by_one == [*alignment.Aligner(*alignment.read_tokenizers()).align(texts)]
