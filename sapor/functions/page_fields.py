@@ -56,7 +56,7 @@ def salvage_pages(pages: DataFrame) -> DataFrame:
             columns = zip(*found, strict=True) if found else [[] for _ in names]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-    return pages.select("feed", "page_path", "body").mapInArrow(run, "feed string, page_path string, position int, mix_sid string, name string, record string")
+    return jp.scanned(pages.select("feed", "page_path", "body"), run, "feed string, page_path string, position int, mix_sid string, name string, record string")
 
 
 def json_type(value) -> str:
@@ -99,7 +99,7 @@ def profile_feed_fields(pages: DataFrame) -> DataFrame:
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[] for _ in names], types, strict=True)]
             yield pa.RecordBatch.from_arrays([*columns[:4], *(c.cast(landed.type) for c in columns[4:])], names)
 
-    counted = pages.select("feed", "body", "landed_at").mapInArrow(run, schema)
+    counted = jp.scanned(pages.select("feed", "body", "landed_at"), run, schema)
     return counted.groupBy("feed", "field", "type").agg(
         F.sum("records").alias("records"), F.min("first_landed_at").alias("first_landed_at"), F.max("last_landed_at").alias("last_landed_at")
     )

@@ -196,3 +196,13 @@ def test_python_gets_pages_a_few_at_a_time(spark):
     own.conf.set(jp.BATCH_BYTES, "100m")
     assert largest_batch(own) > 12_000_000
     assert largest_batch(spark.newSession()) < 2 * jp.HANDED_ON
+
+
+def test_other_page_scans_get_pages_a_few_at_a_time(spark):
+    """A session without a limit of its own gets the small one from every scan of pages."""
+    from sapor.functions.page_fields import profile_feed_fields, salvage_pages
+
+    for scan in (salvage_pages, profile_feed_fields):
+        own = spark.newSession()
+        scan(pages_df(own, [page("p1", None, raw='[{"a": 1}]')]))
+        assert own.conf.get(jp.BATCH_BYTES) == str(jp.HANDED_ON)
