@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from sapor.sources import catalog as C
 from tests import feeds
 from tests.conftest import rows
@@ -27,3 +29,18 @@ def test_change_sets_restore_every_version_and_are_folded(spark, tmp_path, monke
         assert found.flavor_identifier.count() == 1 + k
     assert max(len(C._sets(spark, root, f"v{k}")) for k in range(5)) <= 3
     assert spark.read.parquet(f"{C.attempt_path(spark, root, 'v4')}/{C.FLAVOR_TABLE}").count() == 2
+
+
+def test_a_version_is_read_without_spark_jobs(spark, tmp_path):
+    """The hourly ingest reads a version for each hour, so looking up columns in files would add up."""
+    root = str(tmp_path / "catalog")
+    C.write_catalog(C.empty_catalog(spark), root, "v0")
+    none = C.empty_catalog(spark)
+    inserted = spark.createDataFrame([(1, 1, "Made up", None, None, "inserted")], "id long, vendor_id long, name string, slug string, density decimal(5,4), change string")
+    C.write_changes(C.Catalog(none.vendor.withColumn("change", F.lit("")), inserted, none.vendor_identifier, none.flavor_identifier), "v0", root, "v1")
+    spark.sparkContext.setJobGroup("reading", "reading")
+    flavors = C.read_version(spark, root, "v1").flavor
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("reading")
+    spark.sparkContext.setJobGroup("other", "other")
+    assert not jobs
+    assert [tuple(r) for r in flavors.collect()] == [(1, 1, "Made up", None, None)]
